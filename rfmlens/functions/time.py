@@ -16,13 +16,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def whole_days(later: Column | str, earlier: Column | str) -> Column:
+def whole_days(
+    later: Column | str, earlier: Column | str, non_negative: bool = False
+) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, rounded down (floor).
 
     Negative spans round towards minus infinity, so one second before is -1.
-    NULL when either side is NULL.
+    NULL when either side is NULL.  With ``non_negative`` the caller guarantees
+    ``later >= earlier`` and each side is referenced once, which keeps an expensive
+    operand (such as a scalar subquery) from being repeated in the plan.
     """
     later, earlier = _col(later), _col(earlier)
+    if non_negative:
+        return F.extract(F.lit("DAY"), later - earlier).cast("bigint")
     ahead = later - earlier
     behind = earlier - later
     back_days = F.extract(F.lit("DAY"), behind)

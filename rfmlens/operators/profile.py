@@ -37,10 +37,10 @@ def _per_customer(receipts: DataFrame) -> DataFrame:
 def _finish(per_customer: DataFrame, anchor: Column) -> DataFrame:
     return per_customer.select(
         "customer_id",
-        whole_days(anchor, F.col("last_ts")).alias("recency"),
+        whole_days(anchor, F.col("last_ts"), non_negative=True).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         "monetary",
-        whole_days(F.col("last_ts"), F.col("first_ts")).alias("span_days"),
+        whole_days(F.col("last_ts"), F.col("first_ts"), non_negative=True).alias("span_days"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmlens.operators import bands, cohorts, quality, scoring, segments, stats
+from rfmlens.operators import bands, cohorts, distributions, quality, scoring, segments, stats
 from rfmlens.operators import profile as profile_ops
 from rfmlens.plans import inputs
 
@@ -131,3 +131,27 @@ def segment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.top_customers(inputs.scored(spark, tables_dir))
+
+
+def metric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_histogram(inputs.profile(spark, tables_dir))
+
+
+def metric_boxplot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_boxplot(inputs.profile(spark, tables_dir))
+
+
+def metric_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_outliers(inputs.profile(spark, tables_dir))
+
+
+def metric_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_grid(inputs.profile(spark, tables_dir))
+
+
+def metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_correlation(inputs.profile(spark, tables_dir))
+
+
+def suggest_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.suggest_thresholds(inputs.profile(spark, tables_dir))
