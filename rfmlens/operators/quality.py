@@ -149,3 +149,9 @@ SELECT load_date, CAST(count(*) AS BIGINT) AS n_rows,
   CAST(max(delay) AS BIGINT) AS max_delay_days
 FROM d GROUP BY load_date ORDER BY load_date
 """
+
+# Reference SQL for DuckDB: the receipt table in the analysis schema.
+RECEIPT_LOAD_SQL = """
+SELECT receipt_id, ts, shop, card AS customer_id, bonus_earned, bonus_spent, gross_amount, amount
+FROM cheques
+"""

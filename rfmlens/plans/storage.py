@@ -48,3 +48,62 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Versions of a versioned table whose write finished (``v=<n>/_SUCCESS`` exists)."""
+    fs, root = _fs_and_path(spark, table_path)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+class VersionedTable:
+    """A table kept as numbered, immutable versions under one folder.
+
+    A new version is written beside the old ones and becomes current only once its
+    write has committed (Spark's ``_SUCCESS`` marker), so a job stopped half-way leaves
+    the previous version current and a rerun simply writes the next one.  Readers take
+    the highest committed version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def current_version(self) -> int | None:
+        versions = committed_versions(self.spark, self.path)
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v:08d}")
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        fs, _ = _fs_and_path(self.spark, self.path)
+        existing = []
+        if fs.exists(_fs_and_path(self.spark, self.path)[1]):
+            existing = [
+                int(s.getPath().getName()[2:])
+                for s in fs.listStatus(_fs_and_path(self.spark, self.path)[1])
+                if s.getPath().getName().startswith("v=")
+            ]
+        nxt = (max(existing) + 1) if existing else 1
+        target = f"{self.path}/v={nxt:08d}"
+        write_table(df, target, mode="errorifexists")
+        return self.spark.read.parquet(target)

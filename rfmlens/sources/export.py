@@ -143,3 +143,38 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Unreadable export rows: the raw text, batch_file and the reasons."""
     raw = [F.col(f"raw_{c}").alias(c) for c in EXPORT_COLUMNS if c != "batch_file"]
     return parsed.where(~F.col("loaded")).select(*raw, "batch_file", "reasons")
+
+
+def _sql_money(col: str) -> str:
+    cleaned = f"replace(regexp_replace({col}, '[\\s\\x{{00a0}}\\x{{202f}}]', '', 'g'), ',', '.')"
+    return (
+        f"CASE WHEN regexp_full_match({cleaned}, '-?[0-9]+([.][0-9]{{1,2}})?') "
+        f"THEN CAST({cleaned} AS DECIMAL(18,2)) END"
+    )
+
+
+_SQL_TIME = """CASE
+  WHEN regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(sold_at, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(sold_at, '[0-9]{2}[.][0-9]{2}[.][0-9]{4} [0-9]{2}:[0-9]{2}')
+    THEN try_strptime(sold_at, '%d.%m.%Y %H:%M')
+  WHEN regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}')
+    THEN try_strptime(sold_at, '%Y-%m-%dT%H:%M:%S.%f')
+END"""
+
+# DuckDB text that parses the export into typed rows with their failure reasons.
+PARSED_EXPORT_SQL = f"""
+SELECT nullif(trim(doc_id), '') AS receipt_id,
+  CAST({_SQL_TIME} AS TIMESTAMP) AS ts,
+  nullif(trim(shop), '') AS shop, nullif(trim(card), '') AS card,
+  {_sql_money('bonus_earned')} AS bonus_earned, {_sql_money('bonus_spent')} AS bonus_spent,
+  {_sql_money('summ')} AS gross_amount, {_sql_money('summ_with_disc')} AS amount,
+  batch_file, doc_id, sold_at, summ_with_disc
+FROM cheque_export
+"""
+
+# Reference SQL for DuckDB: typed rows of the export that could be read.
+CHEQUE_EXPORT_LOAD_SQL = f"""
+SELECT receipt_id, ts, shop, card, bonus_earned, bonus_spent, gross_amount, amount, batch_file
+FROM ({PARSED_EXPORT_SQL}) WHERE receipt_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL
+"""
