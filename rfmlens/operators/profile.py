@@ -109,3 +109,29 @@ SELECT customer_id,
        CAST(floor((epoch_us(last_ts) - epoch_us(first_ts)) / 86400000000.0) AS BIGINT) AS span_days
 FROM per_card, anchor
 """
+
+
+def customer_profile_clean(
+    store: DataFrame,
+    valid_from: dt.datetime | str = "2000-01-01 00:00:00",
+    valid_to: dt.datetime | str = "2030-01-01 00:00:00",
+    excluded_cards: tuple[str, ...] = ("9000000000000",),
+) -> DataFrame:
+    """The profile of the receipt store with cards normalised (trimmed, lower-cased),
+    till-clock faults, missing amounts and the excluded shared cards left out."""
+    from rfmlens.functions.text import normalise_card
+
+    start = F.lit(valid_from).cast("timestamp_ntz")
+    end = F.lit(valid_to).cast("timestamp_ntz")
+    card = normalise_card("card")
+    kept = store.select(
+        card.alias("customer_id"), "receipt_id", "ts", "amount"
+    ).where(
+        F.col("customer_id").isNotNull()
+        & ~F.col("customer_id").isin(list(excluded_cards))
+        & F.col("ts").isNotNull()
+        & (F.col("ts") >= start)
+        & (F.col("ts") < end)
+        & F.col("amount").isNotNull()
+    )
+    return customer_profile(kept)

@@ -168,3 +168,43 @@ def quantiles_from_counts(
             (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"),
         )
     )
+
+
+def with_previous(
+    df: DataFrame,
+    order: Sequence[Column],
+    carry: Sequence[str],
+) -> DataFrame:
+    """Add ``_prev_<c>`` for each ``c`` in ``carry``: its value on the row just before
+    in the global ``order`` (NULL on the first row).
+
+    This is ``lag`` without a window partitioned by the leading key, so a key owning a
+    large share of the rows (a shared card) does not land in one task.  Inside each
+    sorted partition the previous row comes from a window over the partition; the first
+    row of a partition takes the last row of the partition before it, from a table with
+    one row per partition.
+    """
+    rows, _ = with_positions(df, order)
+    inside = W.partitionBy("_part").orderBy("_before")
+    lagged = rows
+    for c in carry:
+        lagged = lagged.withColumn(f"_prev_{c}", F.lag(c).over(inside))
+    last_of_part = rows.groupBy("_part").agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col("_before")).alias("_last"),
+    )
+    n_parts = rows.rdd.getNumPartitions()
+    # Empty partitions are absent, so each partition's predecessor is found by order
+    # over the one-row-per-partition table.
+    ordered_parts = W.orderBy("_part")
+    predecessors = last_of_part.select(
+        F.col("_part").alias("_this_part"),
+        F.lag("_last").over(ordered_parts).alias("_pred_last"),
+    )
+    joined = lagged.join(_maybe_broadcast(predecessors, n_parts), F.col("_part") == F.col("_this_part"), "left")
+    is_first = F.col("_before") == F.min("_before").over(W.partitionBy("_part"))
+    out = joined
+    for c in carry:
+        out = out.withColumn(
+            f"_prev_{c}", F.when(is_first, F.col(f"_pred_last.{c}")).otherwise(F.col(f"_prev_{c}"))
+        )
+    return out.drop("_this_part", "_pred_last", "_w", "_part")
