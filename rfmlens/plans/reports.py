@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmlens.operators import bands, cohorts, distributions, quality, scoring, segments, stats
+from rfmlens.operators import approx, bands, cohorts, distributions, quality, scoring, segments, stats
 from rfmlens.operators import profile as profile_ops
 from rfmlens.plans import inputs
 
@@ -155,3 +155,19 @@ def metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.suggest_thresholds(inputs.profile(spark, tables_dir))
+
+
+def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_customer_count(inputs.cheques(spark, tables_dir))
+
+
+def approx_daily_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_active_cards(inputs.cheques(spark, tables_dir))
+
+
+def approx_shop_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_shop_customers(inputs.cheques(spark, tables_dir))
+
+
+def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_metric_quantiles(inputs.profile(spark, tables_dir))
