@@ -34,7 +34,8 @@ def _per_customer(receipts: DataFrame) -> DataFrame:
     )
 
 
-def _finish(per_customer: DataFrame, anchor: Column) -> DataFrame:
+def finish_profile(per_customer: DataFrame, anchor: Column) -> DataFrame:
+    """Profile columns from per-customer ``last_ts, first_ts, frequency, monetary``."""
     return per_customer.select(
         "customer_id",
         whole_days(anchor, F.col("last_ts"), non_negative=True).alias("recency"),
@@ -56,7 +57,7 @@ def customer_profile(receipts: DataFrame) -> DataFrame:
     span_days are whole 24-hour periods; frequency counts distinct non-NULL receipt ids;
     monetary sums non-NULL amounts exactly (repeated rows add to it).
     """
-    return _finish(_per_customer(receipts), latest_ts(receipts))
+    return finish_profile(_per_customer(receipts), latest_ts(receipts))
 
 
 def customer_profile_as_of(receipts: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -65,14 +66,14 @@ def customer_profile_as_of(receipts: DataFrame, as_of: dt.datetime | str) -> Dat
     anchor = F.lit(as_of).cast("timestamp_ntz") if isinstance(as_of, str) else F.lit(as_of)
     anchor = anchor.cast("timestamp_ntz")
     kept = receipts.where(F.col("ts").isNotNull() & (F.col("ts") <= anchor))
-    return _finish(_per_customer(kept), anchor)
+    return finish_profile(_per_customer(kept), anchor)
 
 
 def customer_profile_before(receipts: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     """The profile from receipts strictly before ``cutoff``, anchored at their latest time."""
     limit = F.lit(cutoff).cast("timestamp_ntz")
     kept = receipts.where(F.col("ts").isNotNull() & (F.col("ts") < limit))
-    return _finish(_per_customer(kept), latest_ts(kept))
+    return finish_profile(_per_customer(kept), latest_ts(kept))
 
 
 # Reference SQL for DuckDB over the raw table ``cheques``: the profile at the latest time.

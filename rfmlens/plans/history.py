@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from rfmlens.operators import history, snapshots
 from rfmlens.operators.scoring import with_scores
 from rfmlens.plans import inputs
-from rfmlens.plans.storage import VersionedTable, _fs_and_path, output_path
+from rfmlens.plans.storage import VersionedTable, _fs_and_path, dataset_tag, new_run_folder, output_path
 
 FIRST_MONTH = "2024-08-01"
 LAST_MONTH = "2025-07-01"
@@ -71,8 +71,8 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
-def snapshot_path(spark: SparkSession) -> str:
-    return output_path(spark, "segment_snapshots", "monthly")
+def snapshot_path(spark: SparkSession, tables_dir: str) -> str:
+    return output_path(spark, "segment_snapshots", dataset_tag(tables_dir), "monthly")
 
 
 def append_month(spark: SparkSession, tables_dir: str, month: str, path: str | None = None) -> None:
@@ -80,13 +80,13 @@ def append_month(spark: SparkSession, tables_dir: str, month: str, path: str | N
     write_snapshots(
         inputs.receipts(spark, tables_dir),
         [dt.datetime.fromisoformat(month)],
-        path or snapshot_path(spark),
+        path or snapshot_path(spark, tables_dir),
     )
 
 
 def _monthly(spark: SparkSession, tables_dir: str, first: str, last: str) -> tuple[DataFrame, list]:
     months = snapshots.month_starts(first, last)
-    path = snapshot_path(spark)
+    path = snapshot_path(spark, tables_dir)
     write_snapshots(inputs.receipts(spark, tables_dir), months, path)
     wanted = [F.lit(m).cast("timestamp_ntz") for m in months]
     return read_snapshots(spark, path).where(F.col("as_of").isin(*wanted)), months
@@ -155,18 +155,6 @@ class SegmentHistory:
         return out
 
 
-def _next_build(spark: SparkSession, root: str) -> str:
-    fs, path = _fs_and_path(spark, root)
-    used = []
-    if fs.exists(path):
-        used = [
-            int(s.getPath().getName()[6:])
-            for s in fs.listStatus(path)
-            if s.getPath().getName().startswith("build=")
-        ]
-    return f"{root}/build={(max(used) + 1) if used else 1:06d}"
-
-
 def segment_history_scd(
     spark: SparkSession, tables_dir: str, first: str = FIRST_MONTH, last: str = LAST_MONTH
 ) -> DataFrame:
@@ -174,7 +162,7 @@ def segment_history_scd(
     into a fresh history table, and return it."""
     table, months = _monthly(spark, tables_dir, first, last)
     cards = table.where(F.col("customer_id").isNotNull())
-    hist = SegmentHistory(spark, _next_build(spark, output_path(spark, "segment_history")))
+    hist = SegmentHistory(spark, new_run_folder(spark, "segment_history", dataset_tag(tables_dir)))
     for m in months:
         month = cards.where(F.col("as_of") == F.lit(m).cast("timestamp_ntz"))
         hist.merge(month.select("customer_id", "as_of", "segment"), m)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rfmlens.operators import export_audit, store, validation
-from rfmlens.plans.storage import VersionedTable, output_path, write_table
+from rfmlens.plans.storage import VersionedTable, dataset_tag, output_path, write_table
 from rfmlens.sources.export import loaded_rows, parse_export, quarantined_rows
 from rfmlens.sources.receipts import load_receipts
 from rfmlens.sources.tables import read_table
@@ -87,7 +87,7 @@ def receipt_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The current store version, if any, is merged with the new rows and the result is
     committed as the next version; merging the same rows again leaves it unchanged.
     """
-    table = VersionedTable(spark, output_path(spark, "receipt_store"))
+    table = VersionedTable(spark, output_path(spark, "receipt_store", dataset_tag(tables_dir)))
     merged = store.merge_into_store(table.read(), receipt_store_rows(spark, tables_dir))
     return table.commit(merged)
 

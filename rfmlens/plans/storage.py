@@ -107,3 +107,76 @@ class VersionedTable:
         target = f"{self.path}/v={nxt:08d}"
         write_table(df, target, mode="errorifexists")
         return self.spark.read.parquet(target)
+
+
+def dataset_tag(tables_dir: str) -> str:
+    """A short stable name for an input folder, so tables built from different inputs
+    are kept apart under the output root."""
+    import hashlib
+
+    name = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    return f"{safe}-{digest}"
+
+
+def new_run_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder ``run=<n>`` under ``output_path(*parts)`` that no earlier run used."""
+    root = output_path(spark, *parts)
+    fs, path = _fs_and_path(spark, root)
+    used = []
+    if fs.exists(path):
+        used = [
+            int(s.getPath().getName()[4:])
+            for s in fs.listStatus(path)
+            if s.getPath().getName().startswith("run=") and s.getPath().getName()[4:].isdigit()
+        ]
+    nxt = (max(used) + 1) if used else 1
+    return f"{root}/run={nxt:06d}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return fs.exists(p)
+
+
+def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (sorted)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(p)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )
+
+
+def list_folders_or_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the entries of ``path`` starting with ``prefix`` (sorted)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix))
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file (replacing it) without a Spark job."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Read a marker file written by :func:`write_small_text`."""
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
