@@ -88,3 +88,40 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "campaign_list_export", "lists")
     write_table(lists.repartition("campaign"), path, partition_by=["campaign"])
     return spark.read.parquet(path).select("customer_id", "campaign", F.col("rank").cast("int"))
+
+
+def full_segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole study and write each report as its own table in a new run folder.
+
+    The profile is computed once and checkpointed; every report reads it.  Returns one
+    row per written table: its name, folder and row count.
+    """
+    from rfmlens.operators import cohorts, quality, stats
+    from rfmlens.plans.storage import dataset_tag, new_run_folder
+
+    run = new_run_folder(spark, "full_segmentation_report", dataset_tag(tables_dir))
+    cheques = inputs.cheques(spark, tables_dir)
+    profile = _stable_profile(spark, tables_dir)
+    scored = scoring.with_scores(profile)
+    assigned = _assigned(spark, tables_dir, profile)
+    reports = {
+        "data_audit_report": quality.data_audit_report(cheques),
+        "customer_profile": profile,
+        "total_revenue": cohorts.total_revenue(profile),
+        "metric_summary": stats.metric_summary(profile),
+        "trimmed_summary": stats.trimmed_summary(profile),
+        "recency_distribution": bands.recency_distribution(profile),
+        "frequency_distribution": bands.frequency_distribution(profile),
+        "monetary_distribution": bands.monetary_distribution(profile),
+        "revenue_by_recency": bands.revenue_by_recency(profile),
+        "scored_customers": scored.select(*scoring.SCORED_COLUMNS),
+        "segment_summary": segments.segment_summary(scored),
+        "segment_matrix": segments.segment_matrix(scored),
+        "campaign_summary": campaigns.campaign_summary(assigned),
+    }
+    written = []
+    for name, df in reports.items():
+        path = f"{run}/{name}"
+        write_table(df, path)
+        written.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "table_name string, path string, n_rows bigint").orderBy("table_name")
