@@ -28,7 +28,8 @@ MAX_BROADCAST_PARTITIONS = 1_000_000
 _LOW_BITS = (1 << 33) - 1
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back (lineage cut)."""
     from rfmlens.plans.storage import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
@@ -56,7 +57,7 @@ def with_positions(
         .orderBy(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
-    ck = _checkpoint(ordered).withColumn("_part", F.shiftright("_rid", 33))
+    ck = checkpointed(ordered).withColumn("_part", F.shiftright("_rid", 33))
     n_parts = ck.rdd.getNumPartitions()
     sizes = ck.groupBy("_part").agg(F.sum("_w").alias("_part_w"))
     running = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
@@ -137,7 +138,7 @@ def quantiles_from_counts(
     """
     order = [F.asc_nulls_last(k) for k in keys] + [F.asc(value)]
     rows, parts = with_positions(counts, order, weight="_cnt")
-    starts = group_starts(counts, keys, weight="_cnt")
+    starts = group_starts(rows, keys, weight="_cnt")
     targets = (
         starts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
         .withColumn("_k", F.col("p") * (F.col("_n") - 1).cast("double"))

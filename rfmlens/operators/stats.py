@@ -17,6 +17,7 @@ from rfmlens.functions.duckdb_text import sql_exact_mean
 from rfmlens.functions.money import MONEY_WIDE, exact_mean
 from rfmlens.operators.profile import CUSTOMER_PROFILE_SQL
 from rfmlens.operators.ranking import (
+    checkpointed,
     group_starts,
     modes_from_counts,
     ntile_of,
@@ -55,15 +56,23 @@ def summarize(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``mean`` is exact to 2 places, ``median`` interpolates, ``mode`` is the most frequent
     value with the smallest winning a tie.  NULL values are skipped.
+
+    The per-value counts (NULL included) are computed once and checkpointed; counts,
+    sums, extremes, the mode and the median all read that small table, so the profile
+    behind ``long_df`` is aggregated a single time.
     """
-    base = long_df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("value").alias("n_values"),
-        F.sum("value").alias("_sum"),
+    all_counts = checkpointed(
+        long_df.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    has_value = F.col("value").isNotNull()
+    base = all_counts.groupBy(*keys).agg(
+        F.sum("_cnt").alias("n_rows"),
+        F.sum(F.when(has_value, F.col("_cnt")).otherwise(F.lit(0))).alias("n_values"),
+        F.sum(F.col("value") * F.col("_cnt")).alias("_sum"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    counts = value_counts(long_df, keys)
+    counts = all_counts.where(has_value)
     medians = quantiles_from_counts(counts, keys, [0.5]).select(*keys, F.col("value").alias("median"))
     modes = modes_from_counts(counts, keys).select(*keys, "mode")
     return (
@@ -71,8 +80,8 @@ def summarize(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .join(modes, list(keys), "left")
         .select(
             *keys,
-            "n_rows",
-            "n_values",
+            F.col("n_rows").cast("bigint").alias("n_rows"),
+            F.col("n_values").cast("bigint").alias("n_values"),
             exact_mean(F.col("_sum"), F.col("n_values")).alias("mean"),
             "median",
             F.col("min").cast(MONEY_WIDE).alias("min"),
@@ -142,7 +151,7 @@ def profile_tiles(
         F.asc_nulls_last("customer_id"),
     ]
     rows, _ = with_positions(long_df, order)
-    starts = group_starts(long_df, ["metric"])
+    starts = group_starts(rows, ["metric"])
     ranked = rows.join(F.broadcast(starts), "metric").withColumn(
         "tile", ntile_of(F.col("_before") - F.col("_start") + 1, F.col("_n"), tiles)
     )
