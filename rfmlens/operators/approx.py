@@ -28,6 +28,15 @@ def _hash63(value: Column) -> Column:
     return F.xxhash64(value).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
+def _sampled(rate: Column) -> Column:
+    """Keep a value when sampling is off or its hash lies below ``rate * 2^63``."""
+    return (rate >= 1.0) | (F.col("_h").cast("double") < rate * F.lit(_HASH_SPAN))
+
+
+def _rate(hll: Column, target: int) -> Column:
+    return F.least(F.lit(1.0), F.lit(float(target)) / F.greatest(hll, F.lit(1)))
+
+
 def approx_distinct(
     df: DataFrame,
     groups: Sequence[str],
@@ -35,20 +44,24 @@ def approx_distinct(
     target: int = DEFAULT_TARGET,
     out: str = "n_est",
 ) -> DataFrame:
-    """``groups..., <out>``: estimated distinct non-NULL ``value`` per group present."""
+    """``groups..., <out>``: estimated distinct non-NULL ``value`` per group present.
+
+    With no groups the result is one row, 0 for no values; the sampling rate is then a
+    scalar subquery rather than a join.
+    """
     rows = df.where(F.col(value).isNotNull()).select(*groups, value)
-    sizes = rows.groupBy(*groups).agg(F.approx_count_distinct(value, 0.02).alias("_hll"))
-    rates = sizes.select(
-        *groups, F.least(F.lit(1.0), F.lit(float(target)) / F.greatest(F.col("_hll"), F.lit(1))).alias("_rate")
-    )
-    if not groups:
-        raise ValueError("approx_distinct needs at least one group column")
-    rates = bounded_broadcast(rates)
     hashed = rows.select(*groups, _hash63(F.col(value)).alias("_h"))
-    joined = hashed.join(rates, list(groups))
-    kept = joined.where(
-        (F.col("_rate") >= 1.0) | (F.col("_h").cast("double") < F.col("_rate") * F.lit(_HASH_SPAN))
-    )
+    if not groups:
+        rate = _rate(rows.agg(F.approx_count_distinct(value, 0.02)).scalar(), target)
+        kept = hashed.withColumn("_rate", rate).where(_sampled(F.col("_rate")))
+        return kept.agg(
+            F.coalesce(
+                F.count_distinct("_h").cast("double") / F.max("_rate"), F.lit(0.0)
+            ).alias(out)
+        )
+    sizes = rows.groupBy(*groups).agg(F.approx_count_distinct(value, 0.02).alias("_hll"))
+    rates = bounded_broadcast(sizes.select(*groups, _rate(F.col("_hll"), target).alias("_rate")))
+    kept = hashed.join(rates, list(groups)).where(_sampled(F.col("_rate")))
     return (
         kept.groupBy(*groups)
         .agg(F.count_distinct("_h").alias("_k"), F.max("_rate").alias("_rate"))
@@ -58,10 +71,7 @@ def approx_distinct(
 
 def approx_customer_count(cheques: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     """Estimated distinct non-NULL cards; 0 for an empty table."""
-    est = approx_distinct(cheques.withColumn("_all", F.lit(1)), ["_all"], "card", target)
-    return cheques.sparkSession.range(1).select(
-        F.coalesce(est.select("n_est").scalar(), F.lit(0.0)).alias("n_customers_est")
-    )
+    return approx_distinct(cheques, [], "card", target, "n_customers_est")
 
 
 def approx_daily_active_cards(cheques: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
