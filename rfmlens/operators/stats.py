@@ -205,13 +205,28 @@ def trimmed_summary(
 
 def metric_dispersion(profile: DataFrame, min_span_days: int = 1) -> DataFrame:
     """Sample variance and standard deviation over customers whose purchases span at least
-    ``min_span_days`` whole days; NULL with fewer than two values."""
+    ``min_span_days`` whole days; NULL with fewer than two values.
+
+    Values are whole cents, so the count, sum and sum of squares are exact integers and
+    ``n * sum(x^2) - sum(x)^2`` is exact; only the final division is in floating point.
+    The result therefore does not depend on how rows are split into partitions, unlike
+    a streaming floating-point variance merged across tasks.
+    """
     used = profile.where(F.col("span_days") >= F.lit(min_span_days))
-    long_df = metrics_long(used)
-    stats = long_df.groupBy("metric").agg(
-        F.count("value").alias("n_customers"),
-        F.var_samp(F.col("value").cast("double")).alias("variance"),
-        F.stddev_samp(F.col("value").cast("double")).alias("stddev"),
+    long_df = metrics_long(used).withColumn("_c", (F.col("value") * F.lit(100)).cast("decimal(38,0)"))
+    sums = long_df.groupBy("metric").agg(
+        F.count("_c").alias("n_customers"),
+        F.sum("_c").cast("decimal(38,0)").alias("_s"),
+        F.sum(F.col("_c") * F.col("_c")).cast("decimal(38,0)").alias("_q"),
+    )
+    n = F.col("n_customers").cast("decimal(38,0)")
+    spread = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("decimal(38,0)")
+    variance = F.when(
+        F.col("n_customers") >= 2,
+        spread.cast("double") / (n * (n - F.lit(1))).cast("double") / F.lit(10000.0),
+    )
+    stats = sums.select("metric", "n_customers", variance.alias("variance")).withColumn(
+        "stddev", F.sqrt("variance")
     )
     grid = _metric_grid(profile.sparkSession)
     return (
@@ -298,12 +313,21 @@ SELECT metric, unnest(ps) AS p, unnest(qs) AS value FROM per
 METRIC_DISPERSION_SQL = _PROFILE_CTE + """,
 used AS (SELECT * FROM profile WHERE span_days >= 1),
 long AS (
-  SELECT 'recency' AS metric, CAST(recency AS DOUBLE) AS v FROM used
-  UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM used
-  UNION ALL SELECT 'monetary', CAST(monetary AS DOUBLE) FROM used
+  SELECT 'recency' AS metric, 0 AS o, CAST(recency * 100 AS HUGEINT) AS c FROM used
+  UNION ALL SELECT 'frequency', 1, CAST(frequency * 100 AS HUGEINT) FROM used
+  UNION ALL SELECT 'monetary', 2, CAST(monetary * 100 AS HUGEINT) FROM used
+),
+sums AS (
+  SELECT metric, o, count(c) AS n, sum(c) AS s, sum(c * c) AS q FROM long GROUP BY metric, o
+),
+v AS (
+  SELECT metric, o, n,
+    CASE WHEN n >= 2 THEN CAST(CAST(n AS HUGEINT) * q - s * s AS DOUBLE)
+      / CAST(CAST(n AS HUGEINT) * (n - 1) AS DOUBLE) / 10000.0 END AS variance
+  FROM sums
 )
-SELECT metric, CAST(count(v) AS BIGINT) AS n_customers, var_samp(v) AS variance, stddev_samp(v) AS stddev
-FROM long GROUP BY metric
+SELECT metric, CAST(n AS BIGINT) AS n_customers, variance, sqrt(variance) AS stddev
+FROM v ORDER BY o
 """
 
 _TILES_CTE = _PROFILE_CTE + """,
