@@ -43,7 +43,9 @@ class ReceiptSchemaError(ValueError):
     """The source lacks a required column or holds it in a type that cannot be read."""
 
 
-def _readable(source: T.DataType, target: str) -> bool:
+def _readable(source: T.DataType, target: str, from_text: bool = False) -> bool:
+    if from_text and isinstance(source, T.StringType):
+        return True
     if target == "string":
         return isinstance(source, (T.StringType, T.VarcharType, T.CharType, T.IntegralType))
     if target == "timestamp_ntz":
@@ -53,7 +55,9 @@ def _readable(source: T.DataType, target: str) -> bool:
     return False
 
 
-def validate_receipt_schema(schema: T.StructType, column_map: Mapping[str, str]) -> None:
+def validate_receipt_schema(
+    schema: T.StructType, column_map: Mapping[str, str], from_text: bool = False
+) -> None:
     """Raise ``ReceiptSchemaError`` unless every required column exists with a readable type."""
     fields = {f.name: f.dataType for f in schema.fields}
     problems = []
@@ -63,7 +67,7 @@ def validate_receipt_schema(schema: T.StructType, column_map: Mapping[str, str])
             if required:
                 problems.append(f"missing required column {name!r} (source {source!r})")
             continue
-        if not _readable(fields[source], target):
+        if not _readable(fields[source], target, from_text):
             kind = "required" if required else "optional"
             problems.append(
                 f"{kind} column {name!r} from {source!r} has type "
@@ -76,9 +80,15 @@ def validate_receipt_schema(schema: T.StructType, column_map: Mapping[str, str])
 def load_receipts(
     source: DataFrame,
     column_map: Mapping[str, str] = CHEQUES_COLUMN_MAP,
+    from_text: bool = False,
 ) -> DataFrame:
-    """Project ``source`` onto the receipt schema after checking it; one row per source row."""
-    validate_receipt_schema(source.schema, column_map)
+    """Project ``source`` onto the receipt schema after checking it; one row per source row.
+
+    ``from_text`` accepts text columns for every type (CSV or JSON files); their values
+    are cast, and with ANSI mode on (Spark's default) a value that cannot be read fails
+    the job instead of becoming NULL.
+    """
+    validate_receipt_schema(source.schema, column_map, from_text)
     fields = set(source.columns)
     cols = []
     for name, target, _ in RECEIPT_COLUMNS:
@@ -102,4 +112,4 @@ def read_receipts(
         df = spark.table(path)
     else:
         df = spark.read.format(fmt).options(**options).load(path)
-    return load_receipts(df, column_map)
+    return load_receipts(df, column_map, from_text=fmt in ("csv", "json", "text"))
