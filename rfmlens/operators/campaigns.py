@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.functions.duckdb_text import sql_exact_mean
 from rfmlens.functions.money import MONEY_WIDE, exact_mean
+from rfmlens.operators.dimensions import bounded_broadcast
 from rfmlens.operators.scoring import SCORE_CUSTOMERS_SQL, SCORED_COLUMNS
 from rfmlens.operators.topk import top_k_global, top_k_per_group
 
@@ -22,13 +23,18 @@ ASSIGNED_COLUMNS = (*SCORED_COLUMNS, "campaign", "priority")
 MAX_BROADCAST_PLAYBOOK = 100_000
 
 
-def assign_campaigns(scored: DataFrame, playbook: DataFrame, playbook_rows: int | None = None) -> DataFrame:
-    """Scored rows with ``campaign`` and ``priority`` from the playbook by exact code."""
-    book = playbook.select(
-        F.col("segment").alias("_code"), "campaign", F.col("priority").cast("int").alias("priority")
+def assign_campaigns(scored: DataFrame, playbook: DataFrame) -> DataFrame:
+    """Scored rows with ``campaign`` and ``priority`` from the playbook by exact code.
+
+    The playbook (one row per segment code) is broadcast after its row count is checked
+    against ``MAX_BROADCAST_PLAYBOOK``; a larger one is joined with a shuffle.
+    """
+    book = bounded_broadcast(
+        playbook.select(
+            F.col("segment").alias("_code"), "campaign", F.col("priority").cast("int").alias("priority")
+        ),
+        MAX_BROADCAST_PLAYBOOK,
     )
-    if playbook_rows is None or playbook_rows <= MAX_BROADCAST_PLAYBOOK:
-        book = F.broadcast(book)
     joined = scored.join(book, scored["segment"] == book["_code"], "left")
     return joined.select(
         *SCORED_COLUMNS,

@@ -149,7 +149,7 @@ def quantiles_from_counts(
     # Global positions are unique across groups, so each names exactly one value row.
     wanted = targets.select(F.explode(F.array("_glo", "_ghi")).alias("_gpos")).distinct()
     located = wanted.join(
-        F.broadcast(parts),
+        _maybe_broadcast(parts, rows.rdd.getNumPartitions()),
         (F.col("_gpos") >= F.col("_part_before"))
         & (F.col("_gpos") < F.col("_part_before") + F.col("_part_w")),
     ).select("_gpos", "_part")
