@@ -16,11 +16,11 @@ from rfmlens.sources.receipts import load_receipts
 from rfmlens.sources.tables import read_table
 
 
-def _publish_flagged(spark: SparkSession, flagged: DataFrame, job: str) -> DataFrame:
-    path = output_path(spark, job, "rows")
+def _publish_flagged(spark: SparkSession, tables_dir: str, flagged: DataFrame, job: str) -> DataFrame:
+    path = output_path(spark, job, dataset_tag(tables_dir), "rows")
     write_table(flagged, path, partition_by=["valid"])
     written = spark.read.schema(flagged.schema).parquet(path)
-    write_table(validation.issue_counts(written).coalesce(1), output_path(spark, job, "issue_counts"))
+    write_table(validation.issue_counts(written).coalesce(1), output_path(spark, job, dataset_tag(tables_dir), "issue_counts"))
     return written.select(*flagged.columns)
 
 
@@ -29,7 +29,7 @@ def cheque_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = validation.validate_cheques(
         read_table(spark, tables_dir, "cheques"), read_table(spark, tables_dir, "pharmacies")
     )
-    return _publish_flagged(spark, flagged, "cheque_validation")
+    return _publish_flagged(spark, tables_dir, flagged, "cheque_validation")
 
 
 def cheque_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def cheque_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "cheques"),
         read_table(spark, tables_dir, "products"),
     )
-    return _publish_flagged(spark, flagged, "cheque_line_validation")
+    return _publish_flagged(spark, tables_dir, flagged, "cheque_line_validation")
 
 
 def receipt_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def cheque_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the text export; publish the typed rows and the quarantine with reasons."""
     export = read_table(spark, tables_dir, "cheque_export")
     parsed = parse_export(export)
-    typed_path = output_path(spark, "cheque_export_load", "typed")
+    typed_path = output_path(spark, "cheque_export_load", dataset_tag(tables_dir), "typed")
     write_table(loaded_rows(parsed), typed_path)
-    write_table(quarantined_rows(parsed), output_path(spark, "cheque_export_load", "quarantine"))
+    write_table(quarantined_rows(parsed), output_path(spark, "cheque_export_load", dataset_tag(tables_dir), "quarantine"))
     return spark.read.parquet(typed_path)
 
 

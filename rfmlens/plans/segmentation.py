@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import bands, campaigns, reconcile, scoring, segments
+from rfmlens.operators import bands, campaigns, cohorts, quality, reconcile, scoring, segments, stats
 from rfmlens.operators.profile import customer_profile
 from rfmlens.plans import inputs
-from rfmlens.plans.storage import ensure_checkpoint_dir, output_path, write_table
+from rfmlens.plans.storage import dataset_tag, ensure_checkpoint_dir, new_run_folder, output_path, write_table
 from rfmlens.sources.tables import read_table
 
 
@@ -59,8 +59,8 @@ def rfm_segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = _checks(spark, tables_dir, profile, assigned).where(~F.col("ok")).collect()
     if failed:
         raise ReconciliationError(f"checks failed: {[r.check_name for r in failed]}")
-    scored_path = output_path(spark, "rfm_segmentation_run", "scored")
-    matrix_path = output_path(spark, "rfm_segmentation_run", "segment_matrix")
+    scored_path = output_path(spark, "rfm_segmentation_run", dataset_tag(tables_dir), "scored")
+    matrix_path = output_path(spark, "rfm_segmentation_run", dataset_tag(tables_dir), "segment_matrix")
     write_table(assigned, scored_path)
     write_table(segments.segment_matrix(scoring.with_scores(profile)), matrix_path)
     published = spark.read.parquet(scored_path)
@@ -76,7 +76,7 @@ def campaign_budget_allocation(spark: SparkSession, tables_dir: str) -> DataFram
     """The single contact list under the default budget, written as one folder."""
     profile = inputs.profile(spark, tables_dir)
     chosen = campaigns.campaign_budget_allocation(_assigned(spark, tables_dir, profile))
-    path = output_path(spark, "campaign_budget_allocation", "contacts")
+    path = output_path(spark, "campaign_budget_allocation", dataset_tag(tables_dir), "contacts")
     write_table(chosen, path)
     return spark.read.parquet(path).orderBy("rank")
 
@@ -85,7 +85,7 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One contact list per campaign, each in its own folder (``campaign=<label>``)."""
     profile = inputs.profile(spark, tables_dir)
     lists = campaigns.campaign_lists(_assigned(spark, tables_dir, profile))
-    path = output_path(spark, "campaign_list_export", "lists")
+    path = output_path(spark, "campaign_list_export", dataset_tag(tables_dir), "lists")
     write_table(lists.repartition("campaign"), path, partition_by=["campaign"])
     return spark.read.parquet(path).select("customer_id", "campaign", F.col("rank").cast("int"))
 
@@ -96,9 +96,6 @@ def full_segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The profile is computed once and checkpointed; every report reads it.  Returns one
     row per written table: its name, folder and row count.
     """
-    from rfmlens.operators import cohorts, quality, stats
-    from rfmlens.plans.storage import dataset_tag, new_run_folder
-
     run = new_run_folder(spark, "full_segmentation_report", dataset_tag(tables_dir))
     cheques = inputs.cheques(spark, tables_dir)
     profile = _stable_profile(spark, tables_dir)
