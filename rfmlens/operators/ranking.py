@@ -12,6 +12,11 @@ partition.
 
 Ties never pile up in one task because the sort keys include the customer id (tiles) or
 the rows are distinct values with counts (quantiles).
+
+Quantiles first measure their largest group of distinct values: while it is within a
+checked bound, running counts over a window per group locate the positions in one
+pass, which saves the sort and its checkpoint on small value domains (days, receipt
+counts); larger groups take the distributed sort.
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ from pyspark.sql.window import Window as W
 # Offsets are broadcast only while the sorted table has at most this many partitions
 # (one small row each); beyond it Spark joins them with a shuffle instead.
 MAX_BROADCAST_PARTITIONS = 1_000_000
+# Distinct values per group up to which quantiles are read from one window per group
+# (a million value-count rows is a few tens of MB in one task).
+WINDOW_GROUP_LIMIT = 1_000_000
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -129,13 +137,70 @@ def quantiles_from_counts(
     keys: Sequence[str],
     probs: Sequence[float],
     value: str = "value",
+    materialized: bool = False,
 ) -> DataFrame:
     """Linear-interpolation quantiles per group: ``keys, p, value`` (double).
 
     ``counts`` holds ``keys, value, _cnt``.  The quantile at ``p`` sits at zero-based
     position ``p * (n - 1)`` of the sorted values; it is the weighted mean of the values
     at the floor and ceiling positions.  Groups without values give no rows.
+
+    The counts are checkpointed (unless ``materialized`` says they already are) and the
+    largest group's number of distinct values is measured.  Up to
+    ``WINDOW_GROUP_LIMIT`` values per group, one window per group reads the positions in
+    a single pass; beyond it the distributed sort of ``with_positions`` is used, so no
+    task ever holds an unbounded group.
+    """
+    ck = counts if materialized else checkpointed(counts)
+    largest = ck.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= WINDOW_GROUP_LIMIT:
+        return _quantiles_by_window(ck, keys, probs, value)
+    return _quantiles_by_sort(ck, keys, probs, value)
+
+
+def _interpolated(lo: Column, hi: Column, n: Column, p: Column) -> Column:
+    k = p * (n - 1).cast("double")
+    return lo + (hi - lo) * (k - F.floor(k).cast("double"))
+
+
+def _quantiles_by_window(
+    counts: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str
+) -> DataFrame:
+    """Quantiles from running counts per group; each group fits one task (size checked).
+
+    The value at zero-based position ``g`` is the smallest value whose running count
+    exceeds ``g``.
     """
+    order = W.partitionBy(*keys).orderBy(F.asc(value))
+    ranked = counts.select(
+        *keys,
+        F.col(value).cast("double").alias("_v"),
+        F.sum("_cnt").over(order.rowsBetween(W.unboundedPreceding, W.currentRow)).cast("bigint").alias("_cum"),
+        F.sum("_cnt").over(order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)).cast("bigint").alias("_n"),
+    )
+    picks = []
+    for i, p in enumerate(probs):
+        k = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        picks.append(F.min(F.when(F.col("_cum") > F.floor(k), F.col("_v"))).alias(f"_lo{i}"))
+        picks.append(F.min(F.when(F.col("_cum") > F.ceil(k), F.col("_v"))).alias(f"_hi{i}"))
+    per_group = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
+    per_p = F.array(
+        *[
+            F.struct(F.lit(float(p)).alias("p"), F.col(f"_lo{i}").alias("_vlo"), F.col(f"_hi{i}").alias("_vhi"))
+            for i, p in enumerate(probs)
+        ]
+    )
+    return per_group.select(*keys, "_n", F.explode(per_p).alias("_q")).select(
+        *keys,
+        F.col("_q.p").alias("p"),
+        _interpolated(F.col("_q._vlo"), F.col("_q._vhi"), F.col("_n"), F.col("_q.p")).alias("value"),
+    )
+
+
+def _quantiles_by_sort(
+    counts: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str
+) -> DataFrame:
+    """Quantiles from global positions in a range-partitioned sort of the counts."""
     order = [F.asc_nulls_last(k) for k in keys] + [F.asc(value)]
     rows, parts = with_positions(counts, order, weight="_cnt")
     starts = group_starts(rows, keys, weight="_cnt")
@@ -144,7 +209,6 @@ def quantiles_from_counts(
         .withColumn("_k", F.col("p") * (F.col("_n") - 1).cast("double"))
         .withColumn("_glo", F.col("_start") + F.floor("_k").cast("bigint"))
         .withColumn("_ghi", F.col("_start") + F.ceil("_k").cast("bigint"))
-        .withColumn("_frac", F.col("_k") - F.floor("_k").cast("double"))
     )
     # Global positions are unique across groups, so each names exactly one value row.
     wanted = targets.select(F.explode(F.array("_glo", "_ghi")).alias("_gpos")).distinct()
@@ -166,7 +230,7 @@ def quantiles_from_counts(
         .select(
             *keys,
             "p",
-            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"),
+            _interpolated(F.col("_vlo"), F.col("_vhi"), F.col("_n"), F.col("p")).alias("value"),
         )
     )
 

@@ -73,7 +73,7 @@ def summarize(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     counts = all_counts.where(has_value)
-    medians = quantiles_from_counts(counts, keys, [0.5]).select(*keys, F.col("value").alias("median"))
+    medians = quantiles_from_counts(counts, keys, [0.5], materialized=True).select(*keys, F.col("value").alias("median"))
     modes = modes_from_counts(counts, keys).select(*keys, "mode")
     return (
         base.join(medians, list(keys), "left")
