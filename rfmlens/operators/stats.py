@@ -12,10 +12,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rfmlens.functions.duckdb_text import sql_exact_mean
 from rfmlens.functions.money import MONEY_WIDE, exact_mean
 from rfmlens.operators.profile import CUSTOMER_PROFILE_SQL
+from rfmlens.operators import ranking
 from rfmlens.operators.ranking import (
     checkpointed,
     group_starts,
@@ -141,20 +143,29 @@ def profile_tiles(
 
     Rows are ordered per metric by value then customer_id, NULLs last in both; the
     first ``n mod tiles`` tiles hold one row more.  ``kept`` is true when all three tiles
-    lie within ``keep``.  All three orders are computed in one distributed sort.
+    lie within ``keep``.  The profile is checkpointed and counted once; up to
+    ``WINDOW_GROUP_LIMIT`` rows, each metric is ranked by a window in one task, and beyond
+    it all three orders are computed in one distributed sort.
     """
     carry = ("customer_id", "recency", "frequency", "monetary")
-    long_df = metrics_long(profile, carry)
-    order = [
-        F.asc("metric"),
-        F.asc_nulls_last("value"),
-        F.asc_nulls_last("customer_id"),
-    ]
-    rows, _ = with_positions(long_df, order)
-    starts = group_starts(rows, ["metric"])
-    ranked = rows.join(F.broadcast(starts), "metric").withColumn(
-        "tile", ntile_of(F.col("_before") - F.col("_start") + 1, F.col("_n"), tiles)
-    )
+    base = checkpointed(profile.select(*carry))
+    n_rows = base.count()
+    long_df = metrics_long(base, carry)
+    if n_rows <= ranking.WINDOW_GROUP_LIMIT:
+        # Each metric's rows fit one task (checked above): rank them with a window.
+        within = Window.partitionBy("metric").orderBy(F.asc_nulls_last("value"), F.asc_nulls_last("customer_id"))
+        ranked = long_df.withColumn("tile", ntile_of(F.row_number().over(within), F.lit(n_rows), tiles))
+    else:
+        order = [
+            F.asc("metric"),
+            F.asc_nulls_last("value"),
+            F.asc_nulls_last("customer_id"),
+        ]
+        rows, _ = with_positions(long_df, order)
+        starts = group_starts(rows, ["metric"])
+        ranked = rows.join(F.broadcast(starts), "metric").withColumn(
+            "tile", ntile_of(F.col("_before") - F.col("_start") + 1, F.col("_n"), tiles)
+        )
     low, high = keep
 
     def tile_of(m: str):

@@ -50,3 +50,15 @@ def test_paths_agree_on_the_odd_profile(spark, monkeypatch, odd_tables):
     assert by_window == by_sort
     assert len(by_window) == 9
     assert counts.where(F.col("value").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_tile_paths_agree(spark, monkeypatch, data_root, folder):
+    from rfmlens.operators.stats import profile_tiles
+
+    profile = load_profile(spark, f"{data_root}/{folder}")
+    by_window = sorted(profile_tiles(profile).collect(), key=lambda r: (r.customer_id is None, r.customer_id))
+    monkeypatch.setattr(ranking, "WINDOW_GROUP_LIMIT", 0)
+    by_sort = sorted(profile_tiles(profile).collect(), key=lambda r: (r.customer_id is None, r.customer_id))
+    assert by_window == by_sort
+    assert len(by_window) == profile.count()
