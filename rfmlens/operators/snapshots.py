@@ -26,8 +26,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from rfmlens.functions.money import MONEY_WIDE
+from rfmlens.functions.money import MONEY_WIDE, exact_share_pct
 from rfmlens.functions.time import whole_days
 from rfmlens.operators.scoring import DEFAULT_THRESHOLDS, Thresholds, with_scores
 
@@ -165,6 +166,55 @@ def segment_counts(scored_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def month_revenue_by_segment(
+    receipts: DataFrame, scored_snapshots: DataFrame, months: Sequence[dt.datetime]
+) -> DataFrame:
+    """Revenue of each calendar month split by the segment its buyers held at the month's
+    start: ``month_start, segment, n_buyers, revenue, month_revenue, share_pct``.
+
+    Receipt rows are placed in the month of their purchase time (rows without a time
+    are left out, since they belong to no month) and summed per card and month before
+    anything is joined, so a shared card is one row per month.  That table meets the
+    snapshots (one row per card and month start) on both keys, NULL card included.  A
+    buyer with no purchase before the month start has no snapshot row and is counted
+    under ``'new'``; a snapshot row without a code keeps a NULL segment.
+    """
+    starts = [_ts_lit(m) for m in months]
+    after_last = (max(months).replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    month = F.date_trunc("month", F.col("ts")).cast("timestamp_ntz")
+    per_card = (
+        # The time range reaches the Parquet scan; the month list then drops the gaps.
+        receipts.where((F.col("ts") >= _ts_lit(min(months))) & (F.col("ts") < _ts_lit(after_last)))
+        .withColumn("month_start", month)
+        .where(F.col("month_start").isin(*starts))
+        .groupBy("month_start", "customer_id")
+        .agg(F.sum(F.col("amount").cast(MONEY_WIDE)).cast(MONEY_WIDE).alias("revenue"))
+    )
+    held = scored_snapshots.select(
+        F.col("as_of").alias("_as_of"),
+        F.col("customer_id").alias("_card"),
+        "segment",
+        F.lit(True).alias("_seen"),
+    )
+    joined = per_card.join(
+        held,
+        (F.col("month_start") == F.col("_as_of")) & F.col("customer_id").eqNullSafe(F.col("_card")),
+        "left",
+    )
+    label = F.when(F.col("_seen").isNull(), F.lit("new")).otherwise(F.col("segment"))
+    per_segment = joined.groupBy("month_start", label.alias("segment")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_buyers"),
+        F.sum("revenue").cast(MONEY_WIDE).alias("revenue"),
+    )
+    # A month has at most a few dozen segment rows, so its total is a window over them.
+    total = F.sum("revenue").over(Window.partitionBy("month_start")).cast(MONEY_WIDE)
+    return (
+        per_segment.withColumn("month_revenue", total)
+        .withColumn("share_pct", exact_share_pct(F.col("revenue"), F.col("month_revenue")))
+        .orderBy("month_start", F.asc_nulls_last("segment"))
+    )
+
+
 def two_date_segments(
     receipts: DataFrame,
     as_of_1: dt.datetime | str,

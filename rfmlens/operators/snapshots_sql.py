@@ -4,6 +4,8 @@ Each statement profiles the cards at every snapshot time by brute force, joining
 snapshot to all rows it covers, so it checks the one-pass snapshot operator.
 """
 
+from rfmlens.functions.duckdb_text import sql_exact_pct
+
 # The 1-to-3 digits of a profile row under the default thresholds and its segment code.
 _SCORED = """
 SELECT *, nullif(concat_ws('', r, f, m), '') AS segment FROM (
@@ -115,3 +117,37 @@ FROM pairs WHERE segment_from IS DISTINCT FROM segment_to
 ORDER BY customer_id
 """
 )
+
+# Revenue of each month from 2024-08 to 2025-07 by the segment its buyers held at the
+# month's start ('new' without an earlier purchase), with each segment's share.
+SEGMENT_MONTHLY_REVENUE_SHARE_SQL = (
+    "WITH "
+    + _MONTHLY
+    + """,
+per_card_month AS (
+  SELECT CAST(date_trunc('month', ts) AS TIMESTAMP) AS month_start, card AS customer_id,
+         CAST(sum(CAST(amount AS DECIMAL(28,2))) AS DECIMAL(28,2)) AS revenue
+  FROM cheques
+  WHERE ts >= TIMESTAMP '2024-08-01' AND ts < TIMESTAMP '2025-08-01'
+  GROUP BY 1, 2
+),
+labelled AS (
+  SELECT p.month_start, CASE WHEN s.as_of IS NULL THEN 'new' ELSE s.segment END AS segment, p.revenue
+  FROM per_card_month p
+  LEFT JOIN scored s ON s.as_of = p.month_start AND s.customer_id IS NOT DISTINCT FROM p.customer_id
+),
+per_segment AS (
+  SELECT month_start, segment, CAST(count(*) AS BIGINT) AS n_buyers,
+         CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
+  FROM labelled GROUP BY month_start, segment
+),
+totals AS (
+  SELECT *, CAST(sum(revenue) OVER (PARTITION BY month_start) AS DECIMAL(28,2)) AS month_revenue
+  FROM per_segment
+)
+SELECT month_start, segment, n_buyers, revenue, month_revenue,
+       {pct} AS share_pct
+FROM totals
+ORDER BY month_start, segment NULLS LAST
+""".replace("{pct}", sql_exact_pct("revenue", "month_revenue"))
+)

@@ -100,6 +100,16 @@ def segment_monthly_counts(
     return snapshots.segment_counts(table)
 
 
+def segment_monthly_revenue_share(
+    spark: SparkSession, tables_dir: str, first: str = FIRST_MONTH, last: str = LAST_MONTH
+) -> DataFrame:
+    """Each month's revenue split by the segment its buyers held at the month's start,
+    with each segment's percentage share, to see whether the best segments' share
+    grows; buyers new that month are counted under 'new'."""
+    table, months = _monthly(spark, tables_dir, first, last)
+    return snapshots.month_revenue_by_segment(inputs.receipts(spark, tables_dir), table, months)
+
+
 class SegmentHistory:
     """The history table at ``root``: ``closed/`` (appended, one folder per closing
     month) and ``open/`` (versioned, replaced by each merge)."""

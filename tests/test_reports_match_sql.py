@@ -79,6 +79,11 @@ CASES = [
     ("shop_segment_mix", baskets.shop_segment_mix, baskets_sql.SHOP_SEGMENT_MIX_SQL),
     ("customer_profile_clean", baskets.customer_profile_clean, baskets_sql.CUSTOMER_PROFILE_CLEAN_SQL),
     ("segment_monthly_counts", history.segment_monthly_counts, snapshots_sql.SEGMENT_MONTHLY_COUNTS_SQL),
+    (
+        "segment_monthly_revenue_share",
+        history.segment_monthly_revenue_share,
+        snapshots_sql.SEGMENT_MONTHLY_REVENUE_SHARE_SQL,
+    ),
     ("segment_history_scd", history.segment_history_scd, snapshots_sql.SEGMENT_HISTORY_SCD_SQL),
     ("segment_migration", history.segment_migration, snapshots_sql.SEGMENT_MIGRATION_SQL),
     ("card_segment_changes", history.card_segment_changes, snapshots_sql.CARD_SEGMENT_CHANGES_SQL),
