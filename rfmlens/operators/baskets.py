@@ -17,7 +17,7 @@ from rfmlens.functions.money import MONEY_WIDE, exact_share_pct
 from rfmlens.functions.text import normalise_shop
 from rfmlens.functions.time import whole_days
 from rfmlens.operators.dimensions import bounded_broadcast
-from rfmlens.operators.ranking import quantiles_from_counts, with_previous
+from rfmlens.operators.ranking import previous_in_group, quantiles_from_counts
 from rfmlens.operators.topk import top_k_per_group
 
 ITEM_COLUMNS = ("customer_id", "receipt_id", "line_no", "product_id", "quantity", "amount", "ts")
@@ -109,7 +109,8 @@ def purchase_cadence(receipts: DataFrame, scored: DataFrame) -> DataFrame:
     """Whole days between each card's consecutive purchases, summarised per segment.
 
     A purchase is a distinct (card, receipt) timed by its earliest time.  The previous
-    purchase comes from a global sort (``with_previous``), not a window per card.
+    purchase of the same card comes from ``previous_in_group``: a window per card while
+    the busiest card's purchases are within the checked bound, a global sort otherwise.
     """
     purchases = (
         receipts.where(F.col("customer_id").isNotNull() & F.col("receipt_id").isNotNull())
@@ -117,9 +118,8 @@ def purchase_cadence(receipts: DataFrame, scored: DataFrame) -> DataFrame:
         .agg(F.min("ts").alias("t"))
         .where(F.col("t").isNotNull())
     )
-    order = [F.asc("customer_id"), F.asc("t"), F.asc("receipt_id")]
-    paired = with_previous(purchases, order, ["customer_id", "t"])
-    gaps = paired.where(F.col("_prev_customer_id") == F.col("customer_id")).select(
+    paired = previous_in_group(purchases, "customer_id", [F.asc("t"), F.asc("receipt_id")], ["t"])
+    gaps = paired.where(F.col("_prev_t").isNotNull()).select(
         "customer_id", whole_days(F.col("t"), F.col("_prev_t"), non_negative=True).alias("gap")
     )
     per_card = gaps.groupBy("customer_id", "gap").agg(F.count(F.lit(1)).alias("_cnt"))

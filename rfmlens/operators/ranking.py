@@ -273,3 +273,31 @@ def with_previous(
             f"_prev_{c}", F.when(is_first, F.col(f"_pred_last.{c}")).otherwise(F.col(f"_prev_{c}"))
         )
     return out.drop("_this_part", "_pred_last", "_w", "_part")
+
+
+def previous_in_group(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    carry: Sequence[str],
+) -> DataFrame:
+    """Add ``_prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of
+    the same ``key`` in ``order`` (NULL on each key's first row).
+
+    ``df`` is checkpointed and its largest key measured.  Up to ``WINDOW_GROUP_LIMIT``
+    rows per key, ``lag`` over a window per key does it; a larger key (a shared card
+    with a large share of all rows) takes the global sort of ``with_previous``.
+    """
+    ck = checkpointed(df)
+    largest = ck.groupBy(key).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= WINDOW_GROUP_LIMIT:
+        within = W.partitionBy(key).orderBy(*order)
+        out = ck
+        for c in carry:
+            out = out.withColumn(f"_prev_{c}", F.lag(c).over(within))
+        return out
+    paired = with_previous(ck, [F.asc(key), *order], [key, *carry])
+    same = F.col(f"_prev_{key}").eqNullSafe(F.col(key))
+    for c in carry:
+        paired = paired.withColumn(f"_prev_{c}", F.when(same, F.col(f"_prev_{c}")))
+    return paired.drop(f"_prev_{key}", "_before")

@@ -62,3 +62,17 @@ def test_tile_paths_agree(spark, monkeypatch, data_root, folder):
     by_sort = sorted(profile_tiles(profile).collect(), key=lambda r: (r.customer_id is None, r.customer_id))
     assert by_window == by_sort
     assert len(by_window) == profile.count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_previous_purchase_paths_agree(spark, monkeypatch, data_root, folder):
+    from rfmlens.operators.baskets import purchase_cadence
+    from rfmlens.plans import inputs
+
+    tables = f"{data_root}/{folder}"
+    receipts, scored = inputs.receipts(spark, tables), inputs.scored(spark, tables)
+    by_window = sorted(map(tuple, purchase_cadence(receipts, scored).collect()), key=str)
+    monkeypatch.setattr(ranking, "WINDOW_GROUP_LIMIT", 0)
+    by_sort = sorted(map(tuple, purchase_cadence(receipts, scored).collect()), key=str)
+    assert by_window == by_sort
+    assert len(by_window) > 0
