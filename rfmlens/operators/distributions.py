@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rfmlens.functions.duckdb_text import sql_exact_mean
 from rfmlens.functions.money import MONEY_WIDE, exact_mean, round_half_up_to_step
 from rfmlens.operators.profile import CUSTOMER_PROFILE_SQL
-from rfmlens.operators.ranking import quantiles_from_counts, value_counts
+from rfmlens.operators.ranking import checkpointed, quantiles_from_counts, value_counts
 from rfmlens.operators.stats import METRICS, _metric_grid, metrics_long
 
 
@@ -44,22 +44,23 @@ def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
 def metric_histogram(profile: DataFrame, bins: int = 20) -> DataFrame:
     """``metric, bin, lower, upper, n_customers, mean, median`` for every bin 1..bins of
     each metric that has a value; mean and median repeat on every row of the metric."""
-    long_df = metrics_long(profile)
-    bounds = long_df.groupBy("metric").agg(
+    # The profile is reduced once to per-value counts; bounds, bins and medians all read
+    # that small checkpointed table instead of aggregating the receipts again.
+    counts = checkpointed(value_counts(metrics_long(profile), ["metric"]))
+    bounds = counts.groupBy("metric").agg(
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
-        F.sum("value").alias("_sum"),
-        F.count("value").alias("_n"),
+        F.sum(F.col("value") * F.col("_cnt")).alias("_sum"),
+        F.sum("_cnt").alias("_n"),
     ).where(F.col("_n") > 0)
-    medians = quantiles_from_counts(value_counts(long_df, ["metric"]), ["metric"], [0.5]).select(
+    medians = quantiles_from_counts(counts, ["metric"], [0.5], materialized=True).select(
         "metric", F.col("value").alias("median")
     )
     counted = (
-        long_df.where(F.col("value").isNotNull())
-        .join(F.broadcast(bounds.select("metric", "lo", "hi")), "metric")
+        counts.join(F.broadcast(bounds.select("metric", "lo", "hi")), "metric")
         .withColumn("bin", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins))
         .groupBy("metric", "bin")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_customers"))
+        .agg(F.sum("_cnt").cast("bigint").alias("n_customers"))
     )
     lo_d, hi_d = F.col("lo").cast("double"), F.col("hi").cast("double")
     width = (hi_d - lo_d) / F.lit(float(bins))
@@ -86,9 +87,11 @@ def metric_histogram(profile: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def _fences(profile: DataFrame, k: float) -> tuple[DataFrame, DataFrame]:
+def _fences(profile: DataFrame, k: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(long rows, checkpointed per-value counts, per-metric quartiles and fences)``."""
     long_df = metrics_long(profile)
-    q = quantiles_from_counts(value_counts(long_df, ["metric"]), ["metric"], [0.25, 0.5, 0.75])
+    counts = checkpointed(value_counts(long_df, ["metric"]))
+    q = quantiles_from_counts(counts, ["metric"], [0.25, 0.5, 0.75], materialized=True)
     quart = q.groupBy("metric").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
@@ -98,25 +101,24 @@ def _fences(profile: DataFrame, k: float) -> tuple[DataFrame, DataFrame]:
     fences = quart.withColumn("low_fence", F.col("q1") - F.lit(k) * iqr).withColumn(
         "high_fence", F.col("q3") + F.lit(k) * iqr
     )
-    return long_df, fences
+    return long_df, counts, fences
 
 
 def metric_boxplot(profile: DataFrame, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers within ``k`` interquartile ranges and the outlier count of each
     metric, over its non-NULL values."""
-    long_df, fences = _fences(profile, k)
+    _, counts, fences = _fences(profile, k)
     v = F.col("value").cast("double")
     inside_low = v >= F.col("low_fence")
     inside_high = v <= F.col("high_fence")
     agg = (
-        long_df.where(F.col("value").isNotNull())
-        .join(F.broadcast(fences), "metric")
+        counts.join(F.broadcast(fences), "metric")
         .groupBy("metric")
         .agg(
-            F.count(F.lit(1)).alias("n_values"),
+            F.sum("_cnt").alias("n_values"),
             F.min(F.when(inside_low, v)).alias("whisker_low"),
             F.max(F.when(inside_high, v)).alias("whisker_high"),
-            F.count_if(~inside_low | ~inside_high).alias("n_outliers"),
+            F.sum(F.when(~inside_low | ~inside_high, F.col("_cnt")).otherwise(F.lit(0))).alias("n_outliers"),
         )
     )
     grid = _metric_grid(profile.sparkSession)
@@ -139,7 +141,7 @@ def metric_boxplot(profile: DataFrame, k: float = 1.5) -> DataFrame:
 
 def metric_outliers(profile: DataFrame, k: float = 1.5) -> DataFrame:
     """Profile rows outside a metric's box-plot fences: ``customer_id, metric, value, side``."""
-    long_df, fences = _fences(profile, k)
+    long_df, _, fences = _fences(profile, k)
     v = F.col("value").cast("double")
     side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
     return (
