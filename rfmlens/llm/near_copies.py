@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.llm.components import components
@@ -53,19 +53,20 @@ def near_copy_components(
     docs = docs.select("doc_id", "text")
     signed = docs.mapInArrow(
         _signatures(_frequent_shingles(docs, width, percent), width, percent, most_shared),
-        "doc_id long, node long, n_shingles long, level int, prefix array<long>",
+        "doc_id long, node long, n_shingles long, level int, last long, prefix array<long>",
     ).checkpoint()
     nodes = signed.filter("node is not null").drop("doc_id").dropDuplicates(["node"])
-    postings = nodes.select("node", "n_shingles", "level", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1")
+    facts = F.struct("n_shingles", "level", "last", F.size("prefix").alias("length")).alias("facts")
+    postings = nodes.select("node", facts, F.explode("prefix").alias("shingle"))
+    centre = F.min_by("facts", "node").alias("centre_facts")
+    shared = postings.groupBy("shingle").agg(F.min("node").alias("centre"), centre, F.count("*").alias("n")).filter("n > 1")
     postings = postings.join(shared.drop("n"), "shingle").checkpoint()
 
-    allowed = 100 - percent
     to_centre = (
         postings.filter("node <> centre")
         .groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
-        .agg(F.count("*").alias("n"), F.max("level").alias("level"), F.max("n_shingles").alias("size"))
-        .filter(f"n >= level and 500 * n >= {allowed} * size")
+        .agg(F.count("*").alias("n"), F.max(_least_shared("facts", "centre_facts", percent)).alias("least"))
+        .filter("n >= least")
     )
     links = _verified(docs, to_centre.select("a", "b"), width, percent)
     rest = _verified(docs, _pairs_across(postings, components(links), percent), width, percent)
@@ -104,7 +105,7 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
     For every shingle, one side of the join leaves out the component that has most of its
     nodes, so a large group of near copies is read once for each outsider, never squared.
     """
-    owned = postings.drop("centre").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    owned = postings.drop("centre", "centre_facts").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     per_shingle = (
         owned.groupBy("shingle", "component").count()
         .groupBy("shingle")
@@ -114,21 +115,32 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
     owned = owned.join(per_shingle.drop("n"), "shingle").checkpoint()
     pairs = owned.alias("x").join(owned.filter("component <> main").alias("y"), "shingle").filter(
         f"""x.component <> y.component and (x.component = x.main or x.node < y.node)
-        and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"""
+        and 100 * least(x.facts.n_shingles, y.facts.n_shingles) >= {percent} * greatest(x.facts.n_shingles, y.facts.n_shingles)"""
     )
     return (
         pairs.select(
             F.least("x.node", "y.node").alias("a"),
             F.greatest("x.node", "y.node").alias("b"),
-            F.least("x.level", "y.level").alias("level"),
+            _least_shared("x.facts", "y.facts", percent).alias("least"),
         )
         .groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.max("level").alias("level"))
-        .filter("n >= level")
+        .agg(F.count("*").alias("n"), F.max("least").alias("least"))
+        .filter("n >= least")
         .select("a", "b")
     )
 
 
+def _least_shared(x: str, y: str, percent: int) -> Column:
+    """How many prefix shingles two similar enough sets share at least.
+
+    Of the prefix that ends first in the global order, every shingle that the other prefix
+    lacks is missing from the other set too, and the sizes say how many may be missing.
+    """
+    first = F.expr(f"if({x}.last <= {y}.last, {x}, {y})")
+    overlap = F.expr(f"ceil({percent} * ({x}.n_shingles + {y}.n_shingles) / {100 + percent})")
+    return F.greatest(F.expr(f"least({x}.level, {y}.level)"), first["length"] - first["n_shingles"] + overlap)
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
     pairs = pairs.checkpoint()
@@ -159,19 +171,19 @@ def _frequent_shingles(docs: DataFrame, width: int, percent: int) -> tuple[int,
     """Below which hash shingles are counted, and by slot the logarithm (base 2) of how
     often the most frequent one of the slot occurs.
 
-    Only a fixed part of the shingles is counted, 1.5 times as many as a prefix holds: the
-    rare ones among them fill almost every prefix.  The table has a fixed size.
+    Only a fixed part of the shingles is counted in full, 1.5 times as many as a prefix
+    holds: the rare ones among them fill almost every prefix.  Others count where they occur
+    twice in one block of texts, as those of large groups do.  The table has a fixed size.
     """
     limit = int(2**64 * min(0.99, 0.015 * (100 - percent)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
             for block in row_blocks(batch):
                 shingles, _ = shingle_hashes(*word_hashes(block.column("text")), width)
-                found.append(shingles[shingles < np.uint64(limit)])
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+                values, counts = np.unique(shingles, return_counts=True)
+                kept = (values < np.uint64(limit)) | (counts > 1)
+                yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
 
     slots = (
         docs.select("text").mapInArrow(counted, "shingle long, n long")
@@ -188,29 +200,34 @@ def _frequent_shingles(docs: DataFrame, width: int, percent: int) -> tuple[int,
 def _signatures(frequent: tuple[int, np.ndarray], width: int, percent: int, most_shared: int) -> Callable:
     limit, table = frequent
 
-    def prefix_of(shingles: np.ndarray) -> tuple[int, np.ndarray]:
-        """How many shared shingles the prefix asks for, and the prefix."""
+    def prefix_of(shingles: np.ndarray) -> tuple[int, int, np.ndarray]:
+        """How many shared shingles the prefix asks for, where it ends in the global order,
+        and the prefix."""
         size = len(shingles)
         needed = -(-percent * size // 100)
         place = table[(shingles & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)]
         others = (1 << place.astype(np.int64)) - 1
-        place = np.where(shingles < np.uint64(limit), place + (place >= UNCOUNTED), UNCOUNTED)
-        others[place == UNCOUNTED] = 1
+        rare = (shingles >= np.uint64(limit)) & (place < UNCOUNTED)
+        place = np.where(rare, UNCOUNTED, place + (place >= UNCOUNTED))
+        others[rare] = 1
         order = np.argsort(place, kind="stable")[: size - needed + most_shared]
         levels = np.arange(1, min(most_shared, needed) + 1)
         reached = np.cumsum(others[order])[size - needed + levels - 1]
         level = int(levels[np.argmin(reached * (1 + VERIFY_COST / levels))])
-        return level, shingles[order[: size - needed + level]]
+        order = order[: size - needed + level]
+        last = (int(place[order[-1]]) << 58) + (int(shingles[order[-1]]) >> 6)
+        return level, last, shingles[order]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in row_blocks(batch):
                 shingles, firsts = shingle_hashes(*word_hashes(block.column("text")), width)
-                sizes, levels, prefixes = [], [], []
+                sizes, levels, lasts, prefixes = [], [], [], []
                 for distinct in row_sets(shingles, firsts):
                     sizes.append(len(distinct))
-                    level, prefix = prefix_of(distinct) if len(distinct) else (0, distinct)
+                    level, last, prefix = prefix_of(distinct) if len(distinct) else (0, 0, distinct)
                     levels.append(level)
+                    lasts.append(last)
                     prefixes.append(prefix.view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -219,9 +236,10 @@ def _signatures(frequent: tuple[int, np.ndarray], width: int, percent: int, most
                         pa.array(_nodes(shingles, firsts), mask=np.array(sizes) == 0),
                         pa.array(sizes, pa.int64()),
                         pa.array(levels, pa.int32()),
+                        pa.array(lasts, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
                     ],
-                    ["doc_id", "node", "n_shingles", "level", "prefix"],
+                    ["doc_id", "node", "n_shingles", "level", "last", "prefix"],
                 )
 
     return signed
