@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.llm.bit_table import bit_table, marked
 from rfmlens.llm.components import components
 from rfmlens.llm.words import row_blocks, row_sets, shingle_hashes, word_hashes
 from rfmlens.operators.dimensions import bounded_broadcast
 from rfmlens.plans.storage import ensure_checkpoint_dir
 
-#: Slots of the table of frequent shingles (one byte each) and of the table of candidates (one bit each).
+#: Slots of the table of frequent shingles, one byte each.
 COUNT_SLOTS = 1 << 23
-NODE_SLOTS = 1 << 27
 #: Most shared shingles that a prefix may ask for, and the cost of verifying a pair next to reading a posting.
 MOST_SHARED = 4
 VERIFY_COST = 20
@@ -144,14 +144,7 @@ def _least_shared(x: str, y: str, percent: int) -> Column:
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
     pairs = pairs.checkpoint()
-    bits = (
-        pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        .select((F.pmod("node", F.lit(NODE_SLOTS)) + 1).alias("slot"))  # bitmap functions count from 1
-        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        .toArrow()
-    )
-    wanted = dict(zip(bits["bucket"].to_pylist(), bits["bits"].to_pylist(), strict=True))
+    wanted = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("hash")))
     sets = docs.select("text").mapInArrow(_sets(wanted, width), "node long, shingles array<long>").dropDuplicates(["node"])
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
@@ -245,12 +238,9 @@ def _signatures(frequent: tuple[int, np.ndarray], width: int, percent: int, most
     return signed
 
 
-def _sets(wanted: dict[int, bytes], width: int) -> Callable:
+def _sets(wanted: np.ndarray, width: int) -> Callable:
     """Emits the whole sets of nodes whose bit is set.  Other nodes may share a bit; the
     join that follows drops them."""
-    bits = np.zeros(NODE_SLOTS // 8, np.uint8)
-    for bucket, part in wanted.items():
-        bits[(bucket - 1) * 4096 :][: len(part)] = np.frombuffer(part, np.uint8)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,8 +248,7 @@ def _sets(wanted: dict[int, bytes], width: int) -> Callable:
             for block in row_blocks(batch):
                 shingles, firsts = shingle_hashes(*word_hashes(block.column("text")), width)
                 nodes = _nodes(shingles, firsts)
-                slot = nodes & (NODE_SLOTS - 1)
-                hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool) & (np.diff(firsts) > 0)
+                hit = marked(wanted, nodes) & (np.diff(firsts) > 0)
                 rows = [i for i in np.flatnonzero(hit).tolist() if nodes[i] not in seen and not seen.add(nodes[i])]
                 found = [np.unique(shingles[firsts[i] : firsts[i + 1]]).view(np.int64) for i in rows]
                 if found:

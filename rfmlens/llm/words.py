@@ -61,7 +61,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to ``n`` - 1 of an odd base and of its inverse modulo 2**64."""
     if len(_powers["up"]) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
@@ -91,7 +91,7 @@ def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     before[1:] |= ~inside[:-1]
     after[:-1] |= ~inside[1:]
     starts, ends = np.flatnonzero(inside & before), np.flatnonzero(inside & after)
-    up, down = _powers_of_base(len(data))
+    up, down = powers_of_base(len(data))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * up, out=sums[1:])
