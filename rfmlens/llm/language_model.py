@@ -26,7 +26,7 @@ ORDER = 3
 #: How often a longer run must occur in one block of two megabytes to get an arc.
 LEAST_IN_BLOCK = 4
 #: Bytes of text scored together.
-SCORED_BYTES = 24_000_000
+SCORED_BYTES = 8_000_000
 DISCOUNT = 0.5
 #: Words read in one go; longer documents are read in stretches, each begun two words early.
 STRETCH = 400
