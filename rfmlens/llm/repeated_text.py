@@ -9,7 +9,8 @@ position in a hundred is sampled.
 Samples are named by those bytes.  A name that occurs once rules out all strings around it.
 If all samples of a name stand in the same surroundings, all strings around them are
 repeated.  Only where surroundings differ, at the borders of repeated passages, are the
-strings compared one by one.
+strings compared one by one,
+once for all places with the same surroundings.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.llm.bit_table import bit_table, marked
@@ -26,7 +27,7 @@ from rfmlens.llm.words import powers_of_base, mixed, row_blocks, text_bytes
 from rfmlens.plans.storage import ensure_checkpoint_dir
 
 LENGTH = 400
-NAMED = 200
+NAMED = 300
 _VALUE = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -50,11 +51,31 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     same, differ = (bit_table(names.filter(F.col("differ") == d).select(F.col("name").alias("hash"))) for d in (False, True))
-    strings = texts.mapInArrow(_strings(same, differ), "name long, string long, content long, start int, n int")
-    repeated = strings.groupBy("name", "string").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
-    starts = strings.join(repeated, ["name", "string"]).select("content", "start", "n").distinct()
-    found = starts.groupBy("content").agg(F.collect_list(F.struct("start", "n")).alias("starts"))
-    return docs.join(found, "content", "left").select("doc_id", "text", "starts").mapInArrow(
+    runs = texts.mapInArrow(_runs(same, differ), "around long, content long, start int, n int").checkpoint()
+    twice = runs.groupBy("around").agg(F.count("*").alias("times")).filter("times > 1").select("around")
+    strings = texts.select("text").mapInArrow(_strings(differ), "string long, around long, place int")
+    alike = Window.partitionBy("string")
+    elsewhere = (
+        strings.select("around", "place", (F.min("around").over(alike) < F.max("around").over(alike)).alias("repeated"))
+        .filter("repeated")
+        .groupBy("around")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    known = twice.join(elsewhere, "around", "full").select(
+        "around", F.when(twice["around"].isNull(), F.col("places")).alias("places")
+    )
+    starts = runs.join(known, "around").select(
+        "content",
+        F.when(F.col("places").isNull(), F.array(F.struct("start", "n")))
+        .otherwise(F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).alias("n"))))
+        .alias("starts"),
+    )
+    found = starts.groupBy("content").agg(F.flatten(F.collect_set("starts")).alias("starts")).checkpoint()
+    touched = bit_table(found.select(F.col("content").alias("hash")))
+    rows = docs.mapInArrow(_with_bit(touched, True), docs.schema).join(found, "content", "left")
+    others = docs.mapInArrow(_with_bit(touched, False), docs.schema).withColumn("starts", F.lit(None).cast(found.schema["starts"].dataType))
+    columns = ["doc_id", "text", "starts"]
+    return rows.select(columns).union(others.select(columns)).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
@@ -115,30 +136,55 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["name", "around"])
 
 
-def _strings(same: np.ndarray, differ: np.ndarray) -> Callable:
-    """Runs of strings whose name occurs in one kind of surroundings, whole, and the single
-    strings of those whose name occurs in several."""
+def _with_bit(bits: np.ndarray, wanted: bool) -> Callable:
+    """Rows whose content's bit is set, or the others."""
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(bits, batch.column("content").to_numpy()) == wanted))
+
+    return chosen
+
+
+def _runs(same: np.ndarray, differ: np.ndarray) -> Callable:
+    """Where runs of strings stand whose name occurs more than once."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in row_blocks(batch):
-                runs = Strings(block.column("text"))
-                names = runs.names()
-                apart = marked(differ, names)
-                whole = np.flatnonzero(marked(same, names) & ~apart)
-                apart = np.flatnonzero(apart)
-                sizes = runs.sizes[apart]
-                single = np.repeat(runs.starts[apart] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                start = np.concatenate([runs.starts[whole], single])
-                row = np.searchsorted(runs.rows, start, "right") - 1
+                found = Strings(block.column("text"))
+                names = found.names()
+                kept = np.flatnonzero(marked(same, names) | marked(differ, names))
+                start = found.starts[kept]
+                row = np.searchsorted(found.rows, start, "right") - 1
                 columns = [
-                    np.concatenate([names[whole], np.repeat(names[apart], sizes)]).view(np.int64),
-                    np.concatenate([runs.surroundings()[whole], runs.hashes(single, LENGTH)]).view(np.int64),
+                    found.surroundings()[kept].view(np.int64),
                     block.column("content").to_numpy()[row],
-                    (start - runs.rows[row]).astype(np.int32),
-                    np.concatenate([runs.sizes[whole], np.ones(len(single))]).astype(np.int32),
+                    (start - found.rows[row]).astype(np.int32),
+                    found.sizes[kept].astype(np.int32),
                 ]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["name", "string", "content", "start", "n"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["around", "content", "start", "n"])
+
+    return runs
+
+
+def _strings(differ: np.ndarray) -> Callable:
+    """The single strings of runs whose name occurs in several surroundings: each one's hash,
+    and its place in the run.  A task gives the same surroundings once."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = np.zeros(0, np.uint64)
+            for block in row_blocks(batch):
+                found = Strings(block.column("text"))
+                around, first = np.unique(found.surroundings(), return_index=True)
+                new = marked(differ, found.names()[first]) & ~np.isin(around, seen)
+                seen = np.concatenate([seen, around[new]])
+                sizes, starts = found.sizes[first[new]], found.starts[first[new]]
+                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                string = found.hashes(np.repeat(starts, sizes) + place, LENGTH)
+                columns = [string.view(np.int64), np.repeat(around[new], sizes).view(np.int64), place.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["string", "around", "place"])
 
     return strings
 
