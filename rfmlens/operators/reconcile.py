@@ -42,9 +42,9 @@ def reconcile_segments(
         frequency=F.count("frequency"),
         monetary=F.count("monetary"),
     )
-    seg = _one_row(summary, customers=F.sum("n_customers"), revenue=F.sum("sum_monetary"))
+    seg = _one_row(summary, customers=F.coalesce(F.sum("n_customers"), F.lit(0)), revenue=F.sum("sum_monetary"))
     bands = {
-        name: _one_row(df, n=F.sum("n_customers"))["n"]
+        name: _one_row(df, n=F.coalesce(F.sum("n_customers"), F.lit(0)))["n"]
         for name, df in (
             ("recency", recency_bands),
             ("frequency", frequency_bands),

@@ -218,8 +218,9 @@ def metric_dispersion(profile: DataFrame, min_span_days: int = 1) -> DataFrame:
     """Sample variance and standard deviation over customers whose purchases span at least
     ``min_span_days`` whole days; NULL with fewer than two values.
 
-    Values are whole cents, so the count, sum and sum of squares are exact integers and
-    ``n * sum(x^2) - sum(x)^2`` is exact; only the final division is in floating point.
+    Values are whole cents, so the count, sum and sum of squares are exact integers.  The
+    square of the sum is divided by the count with a remainder, so large totals neither overflow
+    nor lose digits; only the final division is in floating point.
     The result therefore does not depend on how rows are split into partitions, unlike
     a streaming floating-point variance merged across tasks.
     """
@@ -230,12 +231,12 @@ def metric_dispersion(profile: DataFrame, min_span_days: int = 1) -> DataFrame:
         F.sum("_c").cast("decimal(38,0)").alias("_s"),
         F.sum(F.col("_c") * F.col("_c")).cast("decimal(38,0)").alias("_q"),
     )
-    n = F.col("n_customers").cast("decimal(38,0)")
-    spread = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("decimal(38,0)")
-    variance = F.when(
-        F.col("n_customers") >= 2,
-        spread.cast("double") / (n * (n - F.lit(1))).cast("double") / F.lit(10000.0),
-    )
+    # sum^2 / n from the sum's quotient and remainder: q * sum + q * r + r^2 / n
+    sums = sums.withColumn("_r", F.expr("_s % n_customers"))
+    sums = sums.withColumn("_a", F.expr("cast((_s - _r) / n_customers as decimal(38,0))"))
+    whole = F.expr("cast(_a * _s + _a * _r as decimal(38,0))")
+    spread = (F.col("_q") - whole).cast("double") - F.expr("cast(_r * _r as double) / n_customers")
+    variance = F.when(F.col("n_customers") >= 2, spread / (F.col("n_customers") - 1) / F.lit(10000.0))
     stats = sums.select("metric", "n_customers", variance.alias("variance")).withColumn(
         "stddev", F.sqrt("variance")
     )

@@ -87,7 +87,8 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists = campaigns.campaign_lists(_assigned(spark, tables_dir, profile))
     path = output_path(spark, "campaign_list_export", dataset_tag(tables_dir), "lists")
     write_table(lists.repartition("campaign"), path, partition_by=["campaign"])
-    return spark.read.parquet(path).select("customer_id", "campaign", F.col("rank").cast("int"))
+    written = spark.read.schema(lists.schema).parquet(path)  # else labels such as 001 are read as numbers
+    return written.select("customer_id", "campaign", F.col("rank").cast("int"))
 
 
 def full_segmentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,33 +151,3 @@ def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
         for s in fs.listStatus(p)
         if s.isDirectory() and s.getPath().getName().startswith(prefix)
     )
-
-
-def list_folders_or_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the entries of ``path`` starting with ``prefix`` (sorted)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix))
-
-
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (replacing it) without a Spark job."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_small_text(spark: SparkSession, path: str) -> str:
-    """Read a marker file written by :func:`write_small_text`."""
-    fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
