@@ -20,6 +20,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -284,14 +285,16 @@ def encoded(docs: DataFrame, tokenizer: str, column: str = "ids") -> DataFrame:
 def decoded(rows: DataFrame, tokenizer: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
     """``rows`` with the text of the token ids in ``ids``: the tokens as the vocabulary
     spells them, one space between.  Null ids give an empty text."""
-    texts = Vocabulary(tokenizer).texts
+    texts = pa.array(Vocabulary(tokenizer).texts)
     others = rows.drop(column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _parts(batch):
-                found = [" ".join(map(texts.__getitem__, row or ())) for row in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, column])
+                lists = part.column(ids).fill_null([])
+                spelled = pa.ListArray.from_arrays(lists.offsets, texts.take(lists.values))
+                found = pc.binary_join(spelled, " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, column])
 
     return others.mapInArrow(decode, others.withColumn(column, F.lit("")).schema)
 
