@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.llm.bit_table import bit_table, marked
@@ -57,15 +57,23 @@ def near_copy_components(
     ).checkpoint()
     nodes = signed.filter("node is not null").drop("doc_id").dropDuplicates(["node"])
     facts = F.struct("n_shingles", "level", "last", F.size("prefix").alias("length")).alias("facts")
-    postings = nodes.select("node", facts, F.explode("prefix").alias("shingle"))
-    centre = F.min_by("facts", "node").alias("centre_facts")
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("centre"), centre, F.count("*").alias("n")).filter("n > 1")
-    postings = postings.join(shared.drop("n"), "shingle").checkpoint()
-
+    postings = nodes.select("node", facts, F.posexplode("prefix").alias("place", "shingle"))
+    shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
+    of_node = Window.partitionBy("node")
+    postings = (
+        postings.join(shared, "shingle")
+        # Shingles that no other prefix holds: those before this one, and all.
+        .withColumn("alone", F.col("place") + 1 - F.row_number().over(of_node.orderBy("place")))
+        .withColumn("own", F.col("facts.length") - F.count("*").over(of_node))
+        .drop("place")
+        .checkpoint()
+    )
+    centre = F.min(F.struct("own", "node", "facts")).alias("centre")
     to_centre = (
-        postings.filter("node <> centre")
-        .groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
-        .agg(F.count("*").alias("n"), F.max(_least_shared("facts", "centre_facts", percent)).alias("least"))
+        postings.join(postings.groupBy("shingle").agg(centre), "shingle")
+        .filter("node <> centre.node")
+        .groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+        .agg(F.count("*").alias("n"), F.max(_least_shared("facts", "centre.facts", percent)).alias("least"))
         .filter("n >= least")
     )
     links = _verified(docs, to_centre.select("a", "b"), width, percent)
@@ -104,17 +112,26 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
 
     For every shingle, one side of the join leaves out the component that has most of its
     nodes, so a large group of near copies is read once for each outsider, never squared.
+
+    Shingles before a shared one that no other prefix holds are missing from the other set.
+    Similar sets differ in at most a fixed part of their summed sizes, so two nodes that each
+    have more of those than their own size allows are never paired: members of a group of
+    near copies with many changes of their own meet only members with few.
     """
-    owned = postings.drop("centre", "centre_facts").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    owned = postings.drop("own").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     per_shingle = (
         owned.groupBy("shingle", "component").count()
         .groupBy("shingle")
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    owned = owned.join(per_shingle.drop("n"), "shingle").checkpoint()
-    pairs = owned.alias("x").join(owned.filter("component <> main").alias("y"), "shingle").filter(
-        f"""x.component <> y.component and (x.component = x.main or x.node < y.node)
+    excess = F.expr(f"{100 + percent} * alone - {100 - percent} * facts.n_shingles")
+    owned = owned.join(per_shingle.drop("n"), "shingle").withColumn("excess", excess).withColumn("changed", F.col("excess") > 0).checkpoint()
+    partners = F.explode(F.when(F.col("changed"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    pairs = owned.withColumn("changed", partners).alias("x").join(
+        owned.filter("component <> main").alias("y"), ["shingle", "changed"]
+    ).filter(
+        f"""x.component <> y.component and (x.component = x.main or x.node < y.node) and x.excess + y.excess <= 0
         and 100 * least(x.facts.n_shingles, y.facts.n_shingles) >= {percent} * greatest(x.facts.n_shingles, y.facts.n_shingles)"""
     )
     return (
