@@ -65,13 +65,13 @@ def near_copy_components(
         # Shingles that no other prefix holds: those before this one, and all.
         .withColumn("alone", F.col("place") + 1 - F.row_number().over(of_node.orderBy("place")))
         .withColumn("own", F.col("facts.length") - F.count("*").over(of_node))
-        .drop("place")
         .checkpoint()
     )
-    centre = F.min(F.struct("own", "node", "facts")).alias("centre")
+    centre = F.min(F.struct("own", "node", "facts", "place", "alone")).alias("centre")
     to_centre = (
         postings.join(postings.groupBy("shingle").agg(centre), "shingle")
         .filter("node <> centre.node")
+        .filter(_may_be_similar("", "centre.", percent))
         .groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         .agg(F.count("*").alias("n"), F.max(_least_shared("facts", "centre.facts", percent)).alias("least"))
         .filter("n >= least")
@@ -113,10 +113,8 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
     For every shingle, one side of the join leaves out the component that has most of its
     nodes, so a large group of near copies is read once for each outsider, never squared.
 
-    Shingles before a shared one that no other prefix holds are missing from the other set.
-    Similar sets differ in at most a fixed part of their summed sizes, so two nodes that each
-    have more of those than their own size allows are never paired: members of a group of
-    near copies with many changes of their own meet only members with few.
+    Two nodes that each have many shingles of their own are never paired: members of a
+    group of near copies with many changes meet only members with few.
     """
     owned = postings.drop("own").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     per_shingle = (
@@ -125,14 +123,14 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    excess = F.expr(f"{100 + percent} * alone - {100 - percent} * facts.n_shingles")
-    owned = owned.join(per_shingle.drop("n"), "shingle").withColumn("excess", excess).withColumn("changed", F.col("excess") > 0).checkpoint()
+    changed = F.expr(f"{100 + percent} * alone > {100 - percent} * facts.n_shingles")
+    owned = owned.join(per_shingle.drop("n"), "shingle").withColumn("changed", changed).checkpoint()
     partners = F.explode(F.when(F.col("changed"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
     pairs = owned.withColumn("changed", partners).alias("x").join(
         owned.filter("component <> main").alias("y"), ["shingle", "changed"]
     ).filter(
-        f"""x.component <> y.component and (x.component = x.main or x.node < y.node) and x.excess + y.excess <= 0
-        and 100 * least(x.facts.n_shingles, y.facts.n_shingles) >= {percent} * greatest(x.facts.n_shingles, y.facts.n_shingles)"""
+        f"""x.component <> y.component and (x.component = x.main or x.node < y.node)
+        and {_may_be_similar("x.", "y.", percent)}"""
     )
     return (
         pairs.select(
@@ -147,6 +145,23 @@ def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFr
     )
 
 
+def _may_be_similar(x: str, y: str, percent: int) -> str:
+    """Condition that the postings ``x`` and ``y`` of one shingle meet if their sets are
+    similar enough.
+
+    ``place`` counts the shingles of a set that precede the shared one, and ``alone`` those
+    of them that no other prefix holds.  The two sets have no more of the preceding ones in
+    common than the smaller rest, so the others lie in one set only.
+    """
+    sizes = f"({x}facts.n_shingles + {y}facts.n_shingles)"
+    only_x = f"greatest({x}alone, {x}place - {y}place + {y}alone)"
+    only_y = f"greatest({y}alone, {y}place - {x}place + {x}alone)"
+    return (
+        f"{100 + percent} * least({x}facts.n_shingles - {only_x}, {y}facts.n_shingles - {only_y}) >= {percent} * {sizes}"
+        f" and {100 + percent} * ({only_x} + {only_y}) <= {100 - percent} * {sizes}"
+    )
+
+
 def _least_shared(x: str, y: str, percent: int) -> Column:
     """How many prefix shingles two similar enough sets share at least.
 
