@@ -8,7 +8,7 @@ from rfmlens.operators import baskets
 from rfmlens.operators.profile import customer_profile_clean as clean_profile
 from rfmlens.plans import inputs
 from rfmlens.plans.intake import build_receipt_store
-from rfmlens.plans.storage import dataset_tag, output_path, write_table
+from rfmlens.plans.storage import dataset_tag, output_path, publish
 from rfmlens.sources.tables import read_table
 
 
@@ -21,8 +21,7 @@ def items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_items_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the line-item table basket analyses read."""
     path = output_path(spark, "receipt_items_build", dataset_tag(tables_dir), "items")
-    write_table(items(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return publish(items(spark, tables_dir), path)
 
 
 def segment_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,5 +51,4 @@ def shop_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_profile_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the cleaned receipt store and publish it."""
     path = output_path(spark, "customer_profile_clean", dataset_tag(tables_dir), "profile")
-    write_table(clean_profile(build_receipt_store(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return publish(clean_profile(build_receipt_store(spark, tables_dir)), path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rfmlens.operators import export_audit, store, validation
-from rfmlens.plans.storage import VersionedTable, dataset_tag, output_path, write_table
+from rfmlens.plans.storage import VersionedTable, dataset_tag, output_path, publish
 from rfmlens.sources.export import loaded_rows, parse_export, quarantined_rows
 from rfmlens.sources.receipts import load_receipts
 from rfmlens.sources.tables import read_table
@@ -18,10 +18,9 @@ from rfmlens.sources.tables import read_table
 
 def _publish_flagged(spark: SparkSession, tables_dir: str, flagged: DataFrame, job: str) -> DataFrame:
     path = output_path(spark, job, dataset_tag(tables_dir), "rows")
-    write_table(flagged, path, partition_by=["valid"])
-    written = spark.read.schema(flagged.schema).parquet(path)
-    write_table(validation.issue_counts(written).coalesce(1), output_path(spark, job, dataset_tag(tables_dir), "issue_counts"))
-    return written.select(*flagged.columns)
+    written = publish(flagged, path, partition_by=["valid"])
+    publish(validation.issue_counts(written).coalesce(1), output_path(spark, job, dataset_tag(tables_dir), "issue_counts"))
+    return written
 
 
 def cheque_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +55,9 @@ def cheque_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = read_table(spark, tables_dir, "cheque_export")
     parsed = parse_export(export)
     typed_path = output_path(spark, "cheque_export_load", dataset_tag(tables_dir), "typed")
-    write_table(loaded_rows(parsed), typed_path)
-    write_table(quarantined_rows(parsed), output_path(spark, "cheque_export_load", dataset_tag(tables_dir), "quarantine"))
-    return spark.read.parquet(typed_path)
+    typed = publish(loaded_rows(parsed), typed_path)
+    publish(quarantined_rows(parsed), output_path(spark, "cheque_export_load", dataset_tag(tables_dir), "quarantine"))
+    return typed
 
 
 def export_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

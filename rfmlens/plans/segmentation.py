@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rfmlens.operators import bands, campaigns, cohorts, quality, reconcile, scoring, segments, stats
 from rfmlens.operators.profile import customer_profile
 from rfmlens.plans import inputs
-from rfmlens.plans.storage import dataset_tag, ensure_checkpoint_dir, new_run_folder, output_path, write_table
+from rfmlens.plans.storage import dataset_tag, ensure_checkpoint_dir, new_run_folder, output_path, publish, write_table
 from rfmlens.sources.tables import read_table
 
 
@@ -48,7 +48,7 @@ def _checks(spark: SparkSession, tables_dir: str, profile: DataFrame, assigned:
 
 def reconcile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reconciliation checks over the default bands, segments and campaigns."""
-    profile = inputs.profile(spark, tables_dir)
+    profile = _stable_profile(spark, tables_dir)
     return _checks(spark, tables_dir, profile, _assigned(spark, tables_dir, profile))
 
 
@@ -61,9 +61,8 @@ def rfm_segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise ReconciliationError(f"checks failed: {[r.check_name for r in failed]}")
     scored_path = output_path(spark, "rfm_segmentation_run", dataset_tag(tables_dir), "scored")
     matrix_path = output_path(spark, "rfm_segmentation_run", dataset_tag(tables_dir), "segment_matrix")
-    write_table(assigned, scored_path)
-    write_table(segments.segment_matrix(scoring.with_scores(profile)), matrix_path)
-    published = spark.read.parquet(scored_path)
+    published = publish(assigned, scored_path)
+    publish(segments.segment_matrix(scoring.with_scores(profile)), matrix_path)
     return published.orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("customer_id"))
 
 
@@ -77,8 +76,7 @@ def campaign_budget_allocation(spark: SparkSession, tables_dir: str) -> DataFram
     profile = inputs.profile(spark, tables_dir)
     chosen = campaigns.campaign_budget_allocation(_assigned(spark, tables_dir, profile))
     path = output_path(spark, "campaign_budget_allocation", dataset_tag(tables_dir), "contacts")
-    write_table(chosen, path)
-    return spark.read.parquet(path).orderBy("rank")
+    return publish(chosen, path).orderBy("rank")
 
 
 def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +84,7 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile = inputs.profile(spark, tables_dir)
     lists = campaigns.campaign_lists(_assigned(spark, tables_dir, profile))
     path = output_path(spark, "campaign_list_export", dataset_tag(tables_dir), "lists")
-    write_table(lists.repartition("campaign"), path, partition_by=["campaign"])
-    written = spark.read.schema(lists.schema).parquet(path)  # else labels such as 001 are read as numbers
+    written = publish(lists.repartition("campaign"), path, partition_by=["campaign"])
     return written.select("customer_id", "campaign", F.col("rank").cast("int"))
 
 

@@ -42,8 +42,8 @@ def write_table(
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as Parquet; ``overwrite`` replaces the previous run's files atomically
-    per job commit, so a rerun never appends."""
+    """Write ``df`` as Parquet.  ``overwrite`` deletes the old files before the new ones are
+    written, so tables that others read are published with ``publish`` instead."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,8 +93,9 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(f"{self.path}/v={v:08d}")
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it read back with the same columns
+        and types, also when it is empty or partitioned."""
         fs, _ = _fs_and_path(self.spark, self.path)
         existing = []
         if fs.exists(_fs_and_path(self.spark, self.path)[1]):
@@ -105,8 +106,17 @@ class VersionedTable:
             ]
         nxt = (max(existing) + 1) if existing else 1
         target = f"{self.path}/v={nxt:08d}"
-        write_table(df, target, mode="errorifexists")
-        return self.spark.read.parquet(target)
+        write_table(df, target, mode="errorifexists", partition_by=partition_by)
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the next version of the table at ``path`` and return it read back.
+
+    Earlier versions stay as they are, so results that still read them keep working and a
+    failed run changes nothing.  Remove versions that nobody reads any more by hand.
+    """
+    return VersionedTable(df.sparkSession, path).commit(df, partition_by)
 
 
 def dataset_tag(tables_dir: str) -> str:
