@@ -1,12 +1,12 @@
 """Language-model scores of documents from a weighted backoff automaton.
 
 The model interpolates runs of one to three words with absolute discounting.  All words
-count; longer runs get an arc of their own where some block of training text has them several
-times.  The model grows with the corpus, so no task holds it whole: documents are dealt into
-blocks of bounded size, and each block receives the counts of just the runs that occur in it.
-There they become an automaton.  Its states are contexts, its arcs words with their
-log-probability, and a state without the wanted arc fails over to the next shorter context at
-a price.  Documents are read from left to right, many side by side, each carrying its state.
+count; longer runs get an arc of their own if all training text together has them several
+times, however thinly they are spread.  The model grows with the corpus, so no task holds it
+whole: documents are dealt into blocks of bounded size, and each block receives the counts of
+just the runs that occur in it.  There they become an automaton.  Its states are contexts, its
+arcs words with their log-probability, and a state without the wanted arc fails over to the
+next shorter context at a price.  Documents are read from left to right, many side by side, each carrying its state.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from rfmlens.llm.words import mixed, row_blocks, word_hashes
 from rfmlens.plans.storage import ensure_checkpoint_dir
 
 ORDER = 3
-#: How often a longer run must occur in one block of two megabytes to get an arc.
-LEAST_IN_BLOCK = 4
+#: How often a longer run must occur in all training text together to get an arc.
+LEAST = 4
+#: Bits of a run's key by which its occurrences are counted, and keys packed together at most.
+COUNTED_BITS, PACKED_KEYS = 40, 8_000_000
 #: Bytes of text scored together.
 SCORED_BYTES = 8_000_000
 DISCOUNT = 0.5
@@ -64,7 +66,7 @@ def model_scores(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", "learn")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // SCORED_BYTES
-    arcs = _runs_with_arcs(docs.filter("learn"))
+    arcs = _runs_with_arcs(docs.filter("learn"), n_blocks)
     runs = docs.filter("learn").withColumn("block", F.lit(0)).mapInArrow(_runs(arcs, True), _RUN)
     contexts = (
         runs.groupBy("context", "run").agg(F.sum("n").alias("n"))
@@ -97,17 +99,58 @@ def document_scores(spark, tables_dir: str) -> DataFrame:
 _RUN = "block int, context long, run long, n long"
 
 
-def _runs_with_arcs(docs: DataFrame) -> np.ndarray:
-    """One bit per slot of longer runs that some block has often enough."""
+def _runs_with_arcs(docs: DataFrame, n_parts: int) -> np.ndarray:
+    """One bit per slot of longer runs that ``docs`` have often enough in all.
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Most runs are rare, and each must still be counted across all tasks.  So keys travel
+    sorted and packed, in ``n_parts`` ranges, at a few bytes each.  No frequent run is missed;
+    a rare one that shares its counted bits or its slot with others may get an arc too.
+    """
+    packed = docs.select("text").mapInArrow(_packed_keys(n_parts), "part int, n int, keys binary")
+    return bit_table(packed.groupBy("part").applyInArrow(_frequent, "hash long"))
+
+
+def _packed_keys(n_parts: int) -> Callable:
+    """The keys of longer runs, each as often as it occurs but ``LEAST`` times at most, which
+    is enough to tell that it is frequent."""
+    bounds = np.array([(i << COUNTED_BITS) // n_parts for i in range(n_parts + 1)], np.uint64)
+
+    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(found))
+        keys = keys[np.concatenate([np.ones(LEAST, bool), keys[LEAST:] != keys[:-LEAST]])[: len(keys)]]
+        ends = np.searchsorted(keys, bounds)
+        parts = np.flatnonzero(np.diff(ends))
+        steps = [np.diff(keys[ends[i] : ends[i + 1]], prepend=np.uint64(0)) for i in parts]
+        # Bytes of equal weight stand together, so that the high ones, nearly all zero, shrink.
+        data = [pa.compress(s.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True) for s in steps]
+        columns = [pa.array(parts, pa.int32()), pa.array(np.diff(ends)[parts], pa.int32()), pa.array(data, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "n", "keys"])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for block in row_blocks(batch):
                 for keys in run_keys(*tokens_of(block.column("text")))[1:]:
-                    values, counts = np.unique(keys[keys > 0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(values[counts >= LEAST_IN_BLOCK].view(np.int64))], ["hash"])
-
-    return bit_table(docs.select("text").mapInArrow(frequent, "hash long"))
+                    found.append(keys[keys > 0] & np.uint64((1 << COUNTED_BITS) - 1))
+                    size += len(found[-1])
+                if size >= PACKED_KEYS:
+                    yield pack(found)
+                    found, size = [], 0
+        if size:
+            yield pack(found)
+
+    return packed
+
+
+def _frequent(part: pa.Table) -> pa.Table:
+    """The keys that all tasks together have ``LEAST`` times or more."""
+    found = []
+    for n, data in zip(part["n"].to_pylist(), part["keys"].to_pylist(), strict=True):
+        planes = np.frombuffer(pa.decompress(data, n * 8, "zstd", asbytes=True), np.uint8).reshape(8, n)
+        found.append(np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64))
+    keys = np.sort(np.concatenate(found))
+    frequent = keys[LEAST - 1 :][keys[LEAST - 1 :] == keys[: 1 - LEAST]]
+    return pa.table({"hash": np.unique(frequent).view(np.int64)})
 
 
 def _runs(arcs: np.ndarray, with_context: bool) -> Callable:
