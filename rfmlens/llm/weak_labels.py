@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.llm.words import row_blocks, text_bytes, word_hashes
+from rfmlens.llm.words import row_blocks, row_sets, shingle_hashes, text_bytes, word_hashes
 from rfmlens.plans.storage import ensure_checkpoint_dir
 
 #: Documents that the scorer is trained on, at most about this many, chosen by a hash.
@@ -27,10 +27,13 @@ MOST_FALSE_ALARMS = 0.002
 #: Hashed features of runs of three characters, besides the buckets of the measures.
 HASHED = 1024
 BUCKETS = 10
+#: Words in the windows that are looked for in the whole text.
+WINDOW = 10
 
 #: Measures of a text, and from which value on a labeller calls the text bad.
 MEASURES = (
     ("repeated words per word, in stretches of 50 words", 0.65),
+    ("windows of words that the text has elsewhere before, per window", 0.3),
     ("words equal to the one before", 0.2),
     ("symbols per word", 0.3),
     ("separators per word", 0.2),
@@ -61,10 +64,13 @@ def measures(column: pa.Array) -> np.ndarray:
     same = np.zeros(len(words) + 1, np.int64)
     same[2:] = np.cumsum(words[1:] == words[:-1])
     repeated = [_repeated(words[start:end]) for start, end in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True)]
+    windows, firsts = shingle_hashes(words, rows, WINDOW)
+    different = np.array([len(found) for found in row_sets(windows, firsts)], np.int64)
+    pasted = (np.diff(firsts) - different) / np.maximum(np.diff(firsts), 1)
     repeats = (same[rows[1:]] - same[np.minimum(rows[:-1] + 1, rows[1:])]) * per_word
     capitals = sums[:, 3] / np.maximum(sums[:, 5], 1)
     sentences = counts / np.maximum(sums[:, 4], 1) / 100
-    return np.column_stack([repeated, repeats, sums[:, :3] * per_word[:, None], capitals, sentences])
+    return np.column_stack([repeated, pasted, repeats, sums[:, :3] * per_word[:, None], capitals, sentences])
 
 
 def votes(values: np.ndarray) -> np.ndarray:
@@ -149,11 +155,11 @@ def good_documents(docs: DataFrame) -> DataFrame:
 
 
 def _repeated(words: np.ndarray, stretch: int = 50) -> float:
-    """Mean share of words that repeat others in whole stretches, or in the text if it is shorter."""
-    if len(words) < stretch:
-        return 1 - len(np.unique(words)) / max(1, len(words))
-    whole = np.sort(words[: len(words) // stretch * stretch].reshape(-1, stretch), 1)
-    return float((whole[:, 1:] == whole[:, :-1]).sum() / whole.size)
+    """Share of words that repeat others of their stretch; the last stretch may be shorter."""
+    whole = len(words) // stretch * stretch
+    parts, last = np.sort(words[:whole].reshape(-1, stretch), 1), words[whole:]
+    repeats = (parts[:, 1:] == parts[:, :-1]).sum() + len(last) - len(np.unique(last))
+    return float(repeats / max(1, len(words)))
 
 
 def _codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
