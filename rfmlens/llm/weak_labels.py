@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.llm.words import row_blocks, row_sets, shingle_hashes, text_bytes, word_hashes
+from rfmlens.llm.words import WORD, row_blocks, row_sets, shingle_hashes, text_bytes, word_hashes
 from rfmlens.plans.storage import ensure_checkpoint_dir
 
-#: Documents that the scorer is trained on, at most about this many, chosen by a hash.
+#: Documents that the scorer is trained on, at most, chosen by a hash.
 TRAINING_DOCUMENTS = 10_000
 #: How often, at most, a labeller is believed to call a good document bad.  Without this
 #: bound, a kind of bad text that one labeller alone knows would pass for good.
@@ -115,8 +115,8 @@ def features(column: pa.Array, values: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> np.ndarray:
     """Weights of the scorer, learned from ``docs`` (``doc_id``, ``text``).
 
-    All documents' votes are counted.  About ``sample`` documents, chosen by a hash of their
-    id, train the scorer.  Texts without words are left out of both.  Without any document,
+    All documents' votes are counted.  At most ``sample`` documents, chosen by a hash of their
+    id and text, train the scorer; rows equal in both count as one there.  Texts without words are left out of both.  Without any document,
     all weights are zero.
     """
     texts = docs.select("doc_id", "text")
@@ -127,8 +127,9 @@ def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> np.ndarray:
     codes, counts = counted["pattern"].to_numpy(), counted["n"].to_numpy()
     probability = np.zeros(1 << len(MEASURES))
     probability[codes], _ = estimate(codes[:, None] >> np.arange(len(MEASURES)) & 1, counts)
-    share = min(1.0, sample / counts.sum())
-    chosen = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    keyed = texts.filter(F.col("text").rlike(WORD)).withColumn("key", F.xxhash64("doc_id", "text"))
+    last = keyed.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    chosen = keyed.filter(F.col("key") <= last).dropDuplicates(["key"])
     rows = chosen.mapInArrow(_training_rows, "pattern int, features binary").toArrow()
     rows = rows.sort_by("features")  # the same sums in every run
     inputs = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(len(rows), -1)
