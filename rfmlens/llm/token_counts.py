@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ _BORDER = regex.compile(r"(?<=\S)\s(?=\S)")
 #: Characters of a text handled at once, and bytes of the texts of one output batch.
 STRETCH, OUTPUT_BYTES = 1_000_000, 500_000
 #: Pieces that a task remembers; it then starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 400_000
+#: Bytes from which pieces that begin alike go on.
+BEGINNING = 7
 NEVER = 1 << 40
 
 
@@ -55,9 +58,8 @@ class Borders(dict):
 class ByteMerges:
     """The merges of a byte-level tokenizer file, and which tokens may stand side by side."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
+    def __init__(self, file: str):
+        content = json.loads(file)
         special = {t["content"] for t in content["added_tokens"]}
         letters = {letter: byte for byte, letter in byte_letters().items()}
         ids = {token: i for token, i in content["model"]["vocab"].items() if token not in special}
@@ -72,6 +74,7 @@ class ByteMerges:
             if left in whole and right in whole and self.first_crossing(left, right) == self.rank[token]:
                 whole.add(token)  # merging its text gives the token itself
         self.apart = Borders(self.first_crossing)
+        self.beginnings: dict[bytes, tuple[list[int], list[int]]] = {}
         self.steps, self.ends = {}, {}
         for text, token in ids.items():
             node = 0
@@ -100,15 +103,19 @@ class ByteMerges:
 
     def prefix_counts(self, piece: str) -> np.ndarray:
         """Number of tokens of the first 1, 2, ... characters of a piece."""
-        data, last, counts = piece.encode(), [], []
+        data = piece.encode()
+        beginning = data[:BEGINNING]
+        last, counts = map(list, self.beginnings.get(beginning, ((), ())))
         steps, ends, apart = self.steps, self.ends, self.apart
-        for end, byte in enumerate(data):
-            start, node = end, steps[byte]
+        for end in range(len(last), len(data)):
+            start, node = end, steps[data[end]]
             while node not in ends or (start and not apart[last[start - 1], ends[node]]):
                 start -= 1
                 node = steps[node << 8 | data[start]]
             last.append(ends[node])
             counts.append(1 + counts[start - 1] if start else 1)
+        if beginning not in self.beginnings:
+            self.beginnings[beginning] = last[:BEGINNING], counts[:BEGINNING]
         if len(data) > len(piece):  # keep the counts at the ends of characters
             counts = [n for n, after in zip(counts, [*data[1:], 0], strict=True) if after & 0xC0 != 0x80]
         found = np.array(counts, np.int32)
@@ -128,6 +135,7 @@ class TokenCounter(dict):
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
             self.merges.apart.clear()
+            self.merges.beginnings.clear()
         self[piece] = found = self.merges.prefix_counts(piece).tobytes()
         return found
 
@@ -173,9 +181,10 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, column: str = "prefix_to
     get their counts.  Every other column is kept; one named like ``column`` is replaced.  Long
     texts are read in stretches: beside the text itself, a task holds 4 bytes a character.
     """
-    merges = ByteMerges(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        content = file.read()
     others = docs.drop(column)
-    return others.mapInArrow(_counted(merges, column), others.withColumn(column, F.lit(None).cast("array<int>")).schema)
+    return others.mapInArrow(_counted(content, column), others.withColumn(column, F.lit(None).cast("array<int>")).schema)
 
 
 def tokens_of_first(n_chars: int | Column, counts: str = "prefix_tokens") -> Column:
@@ -208,9 +217,15 @@ def document_token_counts(spark, tables_dir: str, tokenizer: str | None = None,
     )
 
 
-def _counted(merges: ByteMerges, column: str) -> Callable:
+@lru_cache(1)
+def counter_of(file: str) -> TokenCounter:
+    """The counter for the content of a tokenizer file, one for all tasks of a Python worker."""
+    return TokenCounter(ByteMerges(file))
+
+
+def _counted(file: str, column: str) -> Callable:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(merges)
+        counter = counter_of(file)
         for batch in batches:
             for block in row_blocks(batch, size=OUTPUT_BYTES):
                 found = [counter.counts(text or "") for text in block.column("text").to_pylist()]

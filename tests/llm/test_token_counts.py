@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 from rfmlens.llm.token_counts import ByteMerges, TokenCounter, chars_within, tokens_of_first, with_prefix_counts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+with open(PATH, encoding="utf-8") as file:
+    FILE = file.read()
 PARTS = [
     "a", "b", "the", "'re", "'r", "'s", "'", "ll", " ", "  ", "\n", "\t", " ", "é", "中", "😀", "!", "1", "23", "ing", "aaa", "---",
     "\x1c", "\x85", "́", "<|endoftext|>", "<|end", "|>",
@@ -17,7 +19,7 @@ PARTS = [
 
 
 def test_every_prefix_has_the_count_of_its_own_encoding():
-    library, counter, chance = Tokenizer.from_file(PATH), TokenCounter(ByteMerges(PATH)), random.Random(5)
+    library, counter, chance = Tokenizer.from_file(PATH), TokenCounter(ByteMerges(FILE)), random.Random(5)
     for _ in range(500):
         text = "".join(chance.choices(PARTS, k=chance.randint(0, 12)))
         encoded = [len(library.encode(text[:k], add_special_tokens=False).ids) for k in range(len(text) + 1)]
@@ -25,7 +27,7 @@ def test_every_prefix_has_the_count_of_its_own_encoding():
 
 
 def test_long_texts_are_read_in_stretches(monkeypatch):
-    library, counter = Tokenizer.from_file(PATH), TokenCounter(ByteMerges(PATH))
+    library, counter = Tokenizer.from_file(PATH), TokenCounter(ByteMerges(FILE))
     monkeypatch.setattr("rfmlens.llm.token_counts.STRETCH", 5)
     monkeypatch.setattr("rfmlens.llm.token_counts.REMEMBERED_PIECES", 3)
     text = "some words,  a gap\n\nand <|endoftext|> in " * 20 + "x" * 300
