@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.functions.money import MONEY_WIDE
+from rfmlens.functions.text import normalise_card
 from rfmlens.functions.time import whole_days
 
 PROFILE_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "span_days")
@@ -112,22 +113,20 @@ FROM per_card, anchor
 """
 
 
-def customer_profile_clean(
+def clean_receipts(
     store: DataFrame,
     valid_from: dt.datetime | str = "2000-01-01 00:00:00",
     valid_to: dt.datetime | str = "2030-01-01 00:00:00",
     excluded_cards: tuple[str, ...] = ("9000000000000",),
 ) -> DataFrame:
-    """The profile of the receipt store with cards normalised (trimmed, lower-cased),
-    till-clock faults, missing amounts and the excluded shared cards left out."""
-    from rfmlens.functions.text import normalise_card
+    """Receipts of the store that belong to a known customer.
 
+    Cards are normalised (trimmed, lower-cased) into ``customer_id``; receipts without one,
+    with a till-clock fault or no amount, and those of the excluded shared cards are left out.
+    """
     start = F.lit(valid_from).cast("timestamp_ntz")
     end = F.lit(valid_to).cast("timestamp_ntz")
-    card = normalise_card("card")
-    kept = store.select(
-        card.alias("customer_id"), "receipt_id", "ts", "amount"
-    ).where(
+    return store.select(normalise_card("card").alias("customer_id"), "receipt_id", "ts", "amount").where(
         F.col("customer_id").isNotNull()
         & ~F.col("customer_id").isin(list(excluded_cards))
         & F.col("ts").isNotNull()
@@ -135,4 +134,8 @@ def customer_profile_clean(
         & (F.col("ts") < end)
         & F.col("amount").isNotNull()
     )
-    return customer_profile(kept)
+
+
+def customer_profile_clean(store: DataFrame, **kept) -> DataFrame:
+    """The profile of the store's :func:`clean_receipts`, which takes the arguments ``kept``."""
+    return customer_profile(clean_receipts(store, **kept))

@@ -43,21 +43,6 @@ def segment_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_average_receipt(scored: DataFrame) -> DataFrame:
-    """What a receipt of each segment is worth: distinct receipts, total paid and the mean
-    paid per receipt, where ``segment_summary`` gives means per customer.  The mean is NULL
-    when a segment has no numbered receipt."""
-    return (
-        scored.groupBy("segment")
-        .agg(
-            F.sum("frequency").cast("bigint").alias("n_receipts"),
-            F.sum("monetary").cast(MONEY_WIDE).alias("revenue"),
-            exact_mean(F.sum("monetary"), F.sum("frequency")).alias("avg_receipt"),
-        )
-        .orderBy(F.asc_nulls_last("segment"))
-    )
-
-
 def segment_matrix(scored: DataFrame, codes: Sequence[str] = ALL_CODES) -> DataFrame:
     """Five measure rows and a column per code (``s111`` ...) plus ``other`` for every
     code not listed, short and NULL codes included.  Empty columns count 0 and have NULL
@@ -119,13 +104,6 @@ SELECT segment, CAST(count(*) AS BIGINT) AS n_customers,
 FROM scored GROUP BY segment
 """
 
-# Reference SQL for DuckDB: receipts, revenue and mean receipt value per segment code.
-SEGMENT_AVERAGE_RECEIPT_SQL = _SCORED_CTE + f"""
-SELECT segment, CAST(sum(frequency) AS BIGINT) AS n_receipts, CAST(sum(monetary) AS DECIMAL(28,2)) AS revenue,
-  {sql_exact_mean('sum(monetary)', 'sum(frequency)')} AS avg_receipt
-FROM scored GROUP BY segment
-"""
-
 
 def _matrix_sql() -> str:
     per = (

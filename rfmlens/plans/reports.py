@@ -125,10 +125,6 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_summary(inputs.scored(spark, tables_dir))
 
 
-def segment_average_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_average_receipt(inputs.scored(spark, tables_dir))
-
-
 def segment_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_matrix(inputs.scored(spark, tables_dir))
 

@@ -52,7 +52,6 @@ CASES = [
     ("customers_by_recency", reports.customers_by_recency, bands.CUSTOMERS_BY_RECENCY_SQL),
     ("score_customers", reports.score_customers, scoring.SCORE_CUSTOMERS_SQL),
     ("segment_summary", reports.segment_summary, segments.SEGMENT_SUMMARY_SQL),
-    ("segment_average_receipt", reports.segment_average_receipt, segments.SEGMENT_AVERAGE_RECEIPT_SQL),
     ("segment_matrix", reports.segment_matrix, segments.SEGMENT_MATRIX_SQL),
     ("top_customers", reports.top_customers, segments.TOP_CUSTOMERS_SQL),
     ("metric_histogram", reports.metric_histogram, distributions.METRIC_HISTOGRAM_SQL),
