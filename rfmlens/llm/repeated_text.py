@@ -9,8 +9,7 @@ position in a hundred is sampled.
 Samples are named by those bytes.  A name that occurs once rules out all strings around it.
 If all samples of a name stand in the same surroundings, all strings around them are
 repeated.  Only where surroundings differ, at the borders of repeated passages, are the
-strings compared one by one,
-once for all places with the same surroundings.
+strings compared one by one, once for all places with the same surroundings.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from rfmlens.plans.storage import ensure_checkpoint_dir
 
 LENGTH = 400
 NAMED = 300
+#: Bytes of text whose strings are hashed together, at about 130 bytes of memory each.
+HASHED_BYTES = 250_000
 _VALUE = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -130,7 +131,7 @@ class Strings:
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in row_blocks(batch):
+        for block in row_blocks(batch, size=HASHED_BYTES):
             runs = Strings(block.column("text"))
             columns = [runs.names().view(np.int64), runs.surroundings().view(np.int64)]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["name", "around"])
@@ -151,7 +152,7 @@ def _runs(same: np.ndarray, differ: np.ndarray) -> Callable:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in row_blocks(batch):
+            for block in row_blocks(batch, size=HASHED_BYTES):
                 found = Strings(block.column("text"))
                 names = found.names()
                 kept = np.flatnonzero(marked(same, names) | marked(differ, names))
@@ -175,7 +176,7 @@ def _strings(differ: np.ndarray) -> Callable:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.zeros(0, np.uint64)
-            for block in row_blocks(batch):
+            for block in row_blocks(batch, size=HASHED_BYTES):
                 found = Strings(block.column("text"))
                 around, first = np.unique(found.surroundings(), return_index=True)
                 new = marked(differ, found.names()[first]) & ~np.isin(around, seen)
