@@ -27,6 +27,8 @@ ORDER = 3
 LEAST = 4
 #: Bits of a run's key by which its occurrences are counted, and keys packed together at most.
 COUNTED_BITS, PACKED_KEYS = 40, 8_000_000
+#: Different runs that a task gathers before it passes them on.
+HELD_RUNS = 1_000_000
 #: Bytes of text scored together.
 SCORED_BYTES = 8_000_000
 DISCOUNT = 0.5
@@ -69,7 +71,7 @@ def model_scores(docs: DataFrame) -> DataFrame:
     arcs = _runs_with_arcs(docs.filter("learn"), n_blocks)
     runs = docs.filter("learn").withColumn("block", F.lit(0)).mapInArrow(_runs(arcs, True), _RUN)
     contexts = (
-        runs.groupBy("context", "run").agg(F.sum("n").alias("n"))
+        runs.groupBy("context", "run").agg(F.sum("n").alias("n")).filter(f"context = 0 or n >= {LEAST}")
         .groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("followers"))
         .checkpoint()
     )
@@ -78,7 +80,8 @@ def model_scores(docs: DataFrame) -> DataFrame:
 
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "block")
     needed = blocks.mapInArrow(_runs(arcs, False), _RUN)
-    counted = needed.select("block", "run", F.sum("n").over(Window.partitionBy("run")).alias("n")).filter("n > 0")
+    counted = needed.select("block", "run", "context", F.sum("n").over(Window.partitionBy("run")).alias("n"))
+    counted = counted.filter(f"n >= if(context = 0, 1, {LEAST})").drop("context")
     slices = counted.join(contexts.withColumnRenamed("context", "run"), "run", "left")
     scored = blocks.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
         _score(n_train, n_distinct),
@@ -155,19 +158,28 @@ def _frequent(part: pa.Table) -> pa.Table:
 
 def _runs(arcs: np.ndarray, with_context: bool) -> Callable:
     """The different runs of each block of documents, with how often training text has them
-    and, if wanted, the context that each continues (0 for single words)."""
+    and the context that each continues: 0 for single words, and 1 for others if not wanted.
+
+    A run may be given several times, once for each stretch of text that is read together.
+    """
+
+    def given(number: int, run: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        context = context.view(np.int64) if with_context else (context != 0).astype(np.int64)
+        columns = [np.full(len(run), number, np.int32), context, run.view(np.int64), n]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "context", "run", "n"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             for number in np.unique(blocks).tolist():
                 own = batch.filter(pa.array(blocks == number))
-                found = [_different(*_block_runs(part, arcs)) for part in row_blocks(own)]
-                run, context, n = _different(*map(np.concatenate, zip(*found, strict=True)))
-                columns = [np.full(len(run), number, np.int32), context.view(np.int64), run.view(np.int64), n]
-                if not with_context:
-                    columns[1] = np.zeros(len(run), np.int64)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["block", "context", "run", "n"])
+                held = _different(*(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64)))
+                for part in row_blocks(own):
+                    held = _different(*map(np.concatenate, zip(held, _block_runs(part, arcs), strict=True)))
+                    if len(held[0]) >= HELD_RUNS:
+                        yield given(number, *held)
+                        held = tuple(column[:0] for column in held)
+                yield given(number, *held)
 
     return runs
 
