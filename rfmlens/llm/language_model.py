@@ -26,9 +26,9 @@ ORDER = 3
 #: How often a longer run must occur in all training text together to get an arc.
 LEAST = 4
 #: Bits of a run's key by which its occurrences are counted, and keys packed together at most.
-COUNTED_BITS, PACKED_KEYS = 40, 8_000_000
-#: Different runs that a task gathers before it passes them on.
-HELD_RUNS = 1_000_000
+COUNTED_BITS, PACKED_KEYS = 40, 4_000_000
+#: Bytes of text read together, and different runs that a task gathers before it passes them on.
+READ_BYTES, HELD_RUNS = 500_000, 1_000_000
 #: Bytes of text scored together.
 SCORED_BYTES = 8_000_000
 DISCOUNT = 0.5
@@ -132,7 +132,7 @@ def _packed_keys(n_parts: int) -> Callable:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
-            for block in row_blocks(batch):
+            for block in row_blocks(batch, size=READ_BYTES):
                 for keys in run_keys(*tokens_of(block.column("text")))[1:]:
                     found.append(keys[keys > 0] & np.uint64((1 << COUNTED_BITS) - 1))
                     size += len(found[-1])
@@ -174,12 +174,13 @@ def _runs(arcs: np.ndarray, with_context: bool) -> Callable:
             for number in np.unique(blocks).tolist():
                 own = batch.filter(pa.array(blocks == number))
                 held = _different(*(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64)))
-                for part in row_blocks(own):
+                for part in row_blocks(own, size=READ_BYTES):
                     held = _different(*map(np.concatenate, zip(held, _block_runs(part, arcs), strict=True)))
                     if len(held[0]) >= HELD_RUNS:
                         yield given(number, *held)
                         held = tuple(column[:0] for column in held)
                 yield given(number, *held)
+            pa.default_memory_pool().release_unused()
 
     return runs
 

@@ -135,6 +135,7 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = Strings(block.column("text"))
             columns = [runs.names().view(np.int64), runs.surroundings().view(np.int64)]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["name", "around"])
+        pa.default_memory_pool().release_unused()
 
 
 def _with_bit(bits: np.ndarray, wanted: bool) -> Callable:
@@ -165,6 +166,7 @@ def _runs(same: np.ndarray, differ: np.ndarray) -> Callable:
                     found.sizes[kept].astype(np.int32),
                 ]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["around", "content", "start", "n"])
+            pa.default_memory_pool().release_unused()
 
     return runs
 
@@ -186,6 +188,7 @@ def _strings(differ: np.ndarray) -> Callable:
                 string = found.hashes(np.repeat(starts, sizes) + place, LENGTH)
                 columns = [string.view(np.int64), np.repeat(around[new], sizes).view(np.int64), place.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["string", "around", "place"])
+            pa.default_memory_pool().release_unused()
 
     return strings
 
