@@ -126,3 +126,53 @@ FROM scored s JOIN playbook p ON s.segment = p.segment LEFT JOIN winback w USING
 LEFT JOIN (SELECT * FROM offers WHERE rank = 1) o USING (customer_id)
 WHERE p.campaign <> 'product_winback' OR w.customer_id IS NOT NULL
 """
+
+# Reference SQL for DuckDB: drivers of the change in revenue around 1 April 2025.
+REVENUE_CHANGE_DRIVERS_SQL = _CLEAN + """,
+cut AS (SELECT TIMESTAMP '2025-04-01' AS middle, TIMESTAMP '2025-04-01' - INTERVAL 90 DAY AS first, TIMESTAMP '2025-04-01' + INTERVAL 90 DAY AS last),
+old AS (SELECT customer_id, date_diff('microsecond', max(ts), any_value(first)) // 86400000000 AS recency, count(*) AS frequency, sum(amount) AS monetary
+        FROM clean, cut WHERE ts < first GROUP BY customer_id),
+coded AS (SELECT customer_id, CASE WHEN recency < 90 THEN '1' WHEN recency < 180 THEN '2' ELSE '3' END
+         || CASE WHEN frequency >= 50 THEN '1' WHEN frequency >= 5 THEN '2' ELSE '3' END
+         || CASE WHEN monetary >= 100000 THEN '1' WHEN monetary >= 1500 THEN '2' ELSE '3' END AS segment FROM old),
+c AS (SELECT customer_id, coalesce(sum(amount) FILTER (ts < middle), 0) AS x, coalesce(sum(amount) FILTER (ts >= middle), 0) AS y,
+             count(*) FILTER (ts < middle) AS n, count(*) FILTER (ts >= middle) AS m
+      FROM clean, cut WHERE ts >= first AND ts < last GROUP BY customer_id)
+SELECT coalesce(segment, 'new') AS segment, CAST(sum(x) AS DECIMAL(28,2)) AS revenue_before, CAST(sum(y) AS DECIMAL(28,2)) AS revenue_after,
+  CAST(-coalesce(sum(x) FILTER (m = 0), 0) AS DECIMAL(28,2)) AS lost, CAST(coalesce(sum(y) FILTER (n = 0), 0) AS DECIMAL(28,2)) AS gained,
+  coalesce(round(sum((m - n) * (x::DOUBLE / n + y::DOUBLE / m) / 2) FILTER (n > 0 AND m > 0), 4), 0) AS visits,
+  coalesce(round(sum((y::DOUBLE / m - x::DOUBLE / n) * (n + m) / 2) FILTER (n > 0 AND m > 0), 4), 0) AS receipt_value
+FROM c LEFT JOIN coded USING (customer_id) GROUP BY 1
+"""
+
+# Reference SQL for DuckDB: returns after the products of customers' first receipts.
+FIRST_BASKET_OUTCOME_SQL = _ITEMS + f""",
+f AS (SELECT customer_id, min(ts) AS t, arg_min(receipt_id, (ts, receipt_id)) AS receipt_id FROM clean GROUP BY customer_id
+      HAVING min(ts) + INTERVAL 90 DAY <= (SELECT max(ts) FROM clean)),
+o AS (SELECT f.customer_id, f.receipt_id, count(c.receipt_id) > 0 AS returned, coalesce(sum(c.amount), 0) AS revenue
+      FROM f LEFT JOIN clean c ON c.customer_id = f.customer_id AND c.receipt_id <> f.receipt_id AND c.ts <= f.t + INTERVAL 90 DAY GROUP BY 1, 2),
+p AS (SELECT DISTINCT receipt_id, product_id FROM items WHERE quantity > 0),
+g AS (SELECT product_id, count(*) AS n_customers, CAST(sum(returned::INT) AS BIGINT) AS n_returned, CAST(sum(revenue) AS DECIMAL(28,2)) AS later_revenue
+      FROM p JOIN o USING (receipt_id) GROUP BY product_id)
+SELECT product_id, n_customers, n_returned, {sql_exact_pct('n_returned', 'n_customers')} AS return_pct, later_revenue FROM g
+"""
+
+# Reference SQL for DuckDB: best customers who buy five times what a product's typical buyer does.
+WHOLESALE_CANDIDATES_SQL = _ITEMS + """,
+b AS (SELECT customer_id, product_id, CAST(sum(quantity) AS DECIMAL(28,3)) AS packs, count(DISTINCT CASE WHEN quantity > 0 THEN receipt_id END) AS n_receipts,
+             CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+      FROM items WHERE product_id NOT IN (SELECT product_id FROM products WHERE category = 'packaging') GROUP BY 1, 2 HAVING sum(quantity) > 0),
+t AS (SELECT product_id, median(CAST(packs * 1000 AS DOUBLE)) / 1000 AS typical_packs FROM b GROUP BY product_id)
+SELECT customer_id, product_id, packs, typical_packs, n_receipts, revenue
+FROM b JOIN t USING (product_id) JOIN scored USING (customer_id) WHERE segment IN ('111', '112') AND packs >= 5 * typical_packs
+"""
+
+# Reference SQL for DuckDB: points left on each card and how old they are.
+BONUS_POINTS_BALANCE_SQL = _CLEAN + """,
+p AS (SELECT c.customer_id, c.ts, c.receipt_id, coalesce(s.bonus_earned, 0) AS e, coalesce(s.bonus_spent, 0) AS s FROM clean c JOIN store s USING (receipt_id)),
+r AS (SELECT *, sum(e) OVER (PARTITION BY customer_id ORDER BY ts, receipt_id ROWS UNBOUNDED PRECEDING) AS so_far, sum(s) OVER (PARTITION BY customer_id) AS gone FROM p),
+g AS (SELECT customer_id, CAST(sum(e) AS DECIMAL(28,2)) AS earned, CAST(sum(s) AS DECIMAL(28,2)) AS spent, min(ts) FILTER (so_far > gone) AS oldest,
+             coalesce(sum(e) FILTER (ts <= (SELECT max(ts) FROM clean) - INTERVAL 180 DAY), 0) AS long_ago FROM r GROUP BY customer_id)
+SELECT customer_id, earned, spent, CAST(earned - spent AS DECIMAL(28,2)) AS balance, CASE WHEN earned > spent THEN oldest END AS oldest_unspent_at,
+  CAST(CASE WHEN earned > spent THEN least(earned - spent, greatest(long_ago - spent, 0)) ELSE 0 END AS DECIMAL(28,2)) AS old_points FROM g
+"""

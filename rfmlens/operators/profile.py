@@ -46,6 +46,11 @@ def finish_profile(per_customer: DataFrame, anchor: Column) -> DataFrame:
     )
 
 
+def profile_columns(receipts: DataFrame, anchor: Column) -> DataFrame:
+    """The profile of ``receipts`` with recency counted to ``anchor``, not before the latest."""
+    return finish_profile(_per_customer(receipts), anchor)
+
+
 def latest_ts(receipts: DataFrame) -> Column:
     """The data's latest non-NULL purchase time, as a scalar subquery column."""
     return receipts.agg(F.max("ts")).scalar()
@@ -121,12 +126,12 @@ def clean_receipts(
 ) -> DataFrame:
     """Receipts of the store that belong to a known customer.
 
-    Cards are normalised (trimmed, lower-cased) into ``customer_id``; receipts without one,
-    with a till-clock fault or no amount, and those of the excluded shared cards are left out.
+    ``customer_id`` is the card, normalised (trimmed, lower-cased); receipts without one, with
+    a till-clock fault or no amount, and those of the excluded shared cards are left out.
     """
     start = F.lit(valid_from).cast("timestamp_ntz")
     end = F.lit(valid_to).cast("timestamp_ntz")
-    return store.select(normalise_card("card").alias("customer_id"), "receipt_id", "ts", "amount").where(
+    return store.withColumn("customer_id", normalise_card("card")).drop("card").where(
         F.col("customer_id").isNotNull()
         & ~F.col("customer_id").isin(list(excluded_cards))
         & F.col("ts").isNotNull()

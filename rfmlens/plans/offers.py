@@ -7,15 +7,20 @@ store is merged a single time.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import baskets, campaigns, customer_offers, customer_trends, likelihood, product_pairs
-from rfmlens.operators.profile import clean_receipts, customer_profile
+from rfmlens.operators import baskets, campaigns, customer_offers, customer_trends, customer_worth, likelihood, product_pairs
+from rfmlens.operators.dimensions import bounded_broadcast
+from rfmlens.operators.profile import clean_receipts, customer_profile, profile_columns
+from rfmlens.operators.pseudonyms import research_dataset
 from rfmlens.operators.ranking import checkpointed
 from rfmlens.operators.scoring import with_scores
+from rfmlens.operators.shared_cards import shared_cards as find_shared_cards
 from rfmlens.plans.baskets import items as all_items
 from rfmlens.plans.intake import build_receipt_store
 from rfmlens.plans.storage import dataset_tag, output_path, publish
@@ -130,3 +135,57 @@ def personal_mailing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned = campaigns.assign_campaigns(shop.scored, read_table(spark, tables_dir, "playbook"))
     mailing = customer_offers.personal_mailing(assigned, shop.winback(), shop.due_dates(), shop.basket_offers())
     return shop.publish(mailing, "personal_mailing_run", "mailing")
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str, middle: str = "2025-04-01 00:00:00", days: int = 90) -> DataFrame:
+    """Why revenue rose or fell between two periods, by the segment customers had before both."""
+    receipts = Shop(spark, tables_dir).receipts
+    start = F.lit(middle).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    metrics = profile_columns(receipts.where(F.col("ts") < start), start)
+    return customer_worth.revenue_change_drivers(receipts, with_scores(metrics).select("customer_id", "segment"), middle, days)
+
+
+def first_basket_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products in a first receipt are followed by a return."""
+    shop = Shop(spark, tables_dir)
+    return customer_worth.first_basket_outcome(shop.receipts, shop.items())
+
+
+def wholesale_candidates(spark: SparkSession, tables_dir: str, segments: Sequence[str] = ("111", "112"), factor: int = 5) -> DataFrame:
+    """Best customers who buy a product in far larger amounts than others do."""
+    shop = Shop(spark, tables_dir)
+    return customer_worth.wholesale_candidates(shop.items(BAGS), shop.cards(segments), factor)
+
+
+def bonus_points_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty points each card has left, and how old they are."""
+    return customer_worth.bonus_points_balance(Shop(spark, tables_dir).receipts)
+
+
+def mailing_order_backtest(spark: SparkSession, tables_dir: str, as_of: str = "2025-04-01 00:00:00", horizon_days: int = 90) -> DataFrame:
+    """Which mailing order would have reached more returning customers in the latest quarter.
+
+    The model is trained one horizon earlier, so it knows nothing of the period it is tested on.
+    """
+    shop = Shop(spark, tables_dir)
+    trained_at = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=horizon_days)).isoformat(" ")
+    model = likelihood.fit_return_model(likelihood.outcomes(shop.receipts, trained_at, horizon_days))
+    cards = with_scores(likelihood.outcomes(shop.receipts, as_of, horizon_days)).withColumn("return_probability", model.probability())
+    playbook = read_table(spark, tables_dir, "playbook").select("segment", "priority")
+    return customer_worth.mailing_order_backtest(cards.join(bounded_broadcast(playbook), "segment", "left"))
+
+
+def shared_cards(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """Cards used at different pharmacies at nearly the same time, the walk-in card included."""
+    return find_shared_cards(clean_receipts(build_receipt_store(spark, tables_dir), excluded_cards=()), minutes)
+
+
+def research_dataset_export(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Publish the receipts without real card and receipt numbers; a rerun replaces them.
+
+    Pass the same ``secret`` again if later files are to be joined.  Without one, a random key
+    is used once and forgotten.
+    """
+    receipts = clean_receipts(build_receipt_store(spark, tables_dir))
+    path = output_path(spark, "research_dataset_export", dataset_tag(tables_dir), "receipts")
+    return publish(research_dataset(receipts, secret or secrets.token_hex(32)), path)

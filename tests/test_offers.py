@@ -4,6 +4,7 @@ tables whose results were worked out by hand."""
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import math
 from decimal import Decimal
 
@@ -11,10 +12,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmlens.operators import customer_offers, customer_trends, likelihood, offers_sql, product_pairs
-from rfmlens.plans import offers
+from rfmlens.operators import customer_offers, customer_trends, customer_worth, likelihood, offers_sql, product_pairs, pseudonyms, shared_cards
+from rfmlens.operators.profile import customer_profile
+from rfmlens.plans import baskets, offers
 from tests.sqlcheck import assert_same_rows
 
+
+def _drivers_to_four_places(spark, tables_dir):
+    """Sums of doubles differ in their last digits with the order of rows."""
+    found = offers.revenue_change_drivers(spark, tables_dir)
+    return found.withColumn("visits", F.round("visits", 4)).withColumn("receipt_value", F.round("receipt_value", 4))
+
+
 CASES = [
     (offers.segment_receipt_value, offers_sql.SEGMENT_RECEIPT_VALUE_SQL),
     (offers.first_purchase_retention, offers_sql.FIRST_PURCHASE_RETENTION_SQL),
@@ -24,6 +33,11 @@ CASES = [
     (offers.replenishment_due_dates, offers_sql.REPLENISHMENT_DUE_DATES_SQL),
     (offers.product_winback_list, offers_sql.PRODUCT_WINBACK_LIST_SQL),
     (offers.personal_mailing_run, offers_sql.PERSONAL_MAILING_RUN_SQL),
+    (offers.first_basket_outcome, offers_sql.FIRST_BASKET_OUTCOME_SQL),
+    (offers.wholesale_candidates, offers_sql.WHOLESALE_CANDIDATES_SQL),
+    (offers.bonus_points_balance, offers_sql.BONUS_POINTS_BALANCE_SQL),
+    (offers.shared_cards, shared_cards.SHARED_CARDS_SQL),
+    (_drivers_to_four_places, offers_sql.REVENUE_CHANGE_DRIVERS_SQL),
 ]
 
 
@@ -126,3 +140,54 @@ def test_return_likelihood_covers_every_known_customer(spark, small_tables):
     found = offers.return_likelihood(spark, small_tables)
     sums = found.agg(F.count("*"), F.count_distinct("customer_id"), F.min("return_probability"), F.max("return_probability")).first()
     assert sums[0] == sums[1] > 0 and 0 < sums[2] < sums[3] < 1
+
+
+def test_drivers_add_up_to_the_change(spark, small_tables):
+    for row in offers.revenue_change_drivers(spark, small_tables).collect():
+        parts = float(row.lost + row.gained) + row.visits + row.receipt_value
+        assert abs(parts - float(row.revenue_after - row.revenue_before)) < 1e-6
+
+
+def test_oldest_points_are_spent_first(spark):
+    rows = [("a", "R1", 1, 10, 0), ("a", "R2", 1, 5, 12), ("a", "R3", 200, 4, 0), ("b", "R4", 3, 1, 2), ("c", "R5", 300, None, None)]
+    receipts = spark.createDataFrame(
+        [(c, r, dt.datetime(2024, 1, 1) + dt.timedelta(d), e, s) for c, r, d, e, s in rows],
+        "customer_id string, receipt_id string, ts timestamp_ntz, bonus_earned int, bonus_spent int",
+    )
+    found = {r.customer_id: tuple(r)[3:] for r in customer_worth.bonus_points_balance(receipts).collect()}
+    # Card a spent 12 of the 15 points of its first day; 3 of them and 4 later ones are left.
+    assert found == {"a": (7, dt.datetime(2024, 1, 2), 3), "b": (-1, None, 0), "c": (0, None, 0)}
+
+
+def test_both_mailing_orders_cover_all_cards_in_even_tenths(spark, small_tables):
+    found = offers.mailing_order_backtest(spark, small_tables).collect()
+    totals = {}
+    for name in ("playbook", "likelihood"):
+        tenths = [r for r in found if r.ranking == name]
+        sizes = [r.n_customers for r in tenths]
+        assert len(tenths) == 10 and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+        totals[name] = [sum(c) for c in zip(*[tuple(r)[2:] for r in tenths], strict=True)]
+    assert totals["playbook"] == totals["likelihood"]
+
+
+def test_only_other_pharmacies_close_in_time_clash(spark):
+    def at(minute, second=0):
+        return dt.datetime(2025, 1, 1, 12, minute, second)
+
+    rows = [("a", "s1", at(9)), ("a", "s1", at(9)), ("a", "s2", at(19)), ("b", "s1", at(9)), ("b", "s2", at(19, 1)), ("c", "s1", at(1)), ("c", "S1 ", at(2)),
+            ("d", "s1", at(18)), ("d", "s2", at(5)), ("d", "s1", at(19)), ("d", "s1", at(20)), ("d", "s3", at(29))]
+    receipts = spark.createDataFrame([(*r, 1) for r in rows], "customer_id string, shop string, ts timestamp_ntz, amount int")
+    found = {r.customer_id: tuple(r)[1:4] for r in shared_cards.shared_cards(receipts).collect()}
+    assert found == {"a": (3, 2, 3), "d": (5, 3, 3)}
+
+
+def test_research_data_hide_numbers_and_keep_the_profile(spark, small_tables):
+    made_up_secret = "made up for this test"
+    value = spark.createDataFrame([("card:7",)], "v string").select(pseudonyms.keyed_digest(F.col("v"), made_up_secret)).first()[0]
+    assert value == hmac.new(made_up_secret.encode(), b"card:7", "sha256").hexdigest()
+    found = offers.research_dataset_export(spark, small_tables, made_up_secret)
+    again = offers.research_dataset_export(spark, small_tables, made_up_secret)
+    assert found.exceptAll(again).count() == again.exceptAll(found).count() == 0
+    metrics = ["recency", "frequency", "monetary", "span_days"]
+    expected = baskets.customer_profile_clean(spark, small_tables).select(metrics)
+    assert customer_profile(found).select(metrics).exceptAll(expected).count() == 0 and found.count() == found.select("receipt_id").distinct().count()
