@@ -28,7 +28,7 @@ LEAST = 4
 #: Bits of a run's key by which its occurrences are counted, and keys packed together at most.
 COUNTED_BITS, PACKED_KEYS = 40, 4_000_000
 #: Bytes of text read together, and different runs that a task gathers before it passes them on.
-READ_BYTES, HELD_RUNS = 500_000, 1_000_000
+READ_BYTES, HELD_RUNS = 500_000, 500_000
 #: Bytes of text scored together.
 SCORED_BYTES = 8_000_000
 DISCOUNT = 0.5
@@ -172,7 +172,7 @@ def _runs(arcs: np.ndarray, with_context: bool) -> Callable:
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             for number in np.unique(blocks).tolist():
-                own = batch.filter(pa.array(blocks == number))
+                own = batch if (blocks == number).all() else batch.filter(pa.array(blocks == number))
                 held = _different(*(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64)))
                 for part in row_blocks(own, size=READ_BYTES):
                     held = _different(*map(np.concatenate, zip(held, _block_runs(part, arcs), strict=True)))
