@@ -176,7 +176,7 @@ def _runs(arcs: np.ndarray, with_context: bool) -> Callable:
                 held = _different(*(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64)))
                 for part in row_blocks(own, size=READ_BYTES):
                     held = _different(*map(np.concatenate, zip(held, _block_runs(part, arcs), strict=True)))
-                    if len(held[0]) >= HELD_RUNS:
+                    if with_context and len(held[0]) >= HELD_RUNS:  # elsewhere a block bounds them
                         yield given(number, *held)
                         held = tuple(column[:0] for column in held)
                 yield given(number, *held)
