@@ -7,10 +7,12 @@ whatever ``l`` is.  A document whose plain prefix (``l`` = 1) holds shingles of
 documents therefore takes a longer prefix and asks for more shared shingles before a pair
 is verified; one with rare shingles keeps the short prefix.
 
-Work stays in proportion to the corpus when many documents resemble each other: documents
+Groups of documents that resemble each other are not compared pair by pair: documents
 with the same words are one node, nodes are first compared with one centre per shingle,
-and what is linked by then is compared only with nodes outside its own component.  No
-link between components is missed, so components are exact.
+and what is linked by then is compared only with nodes outside its own component.  There, two
+nodes meet only at a shingle that can be the first they share: all that precede it lie in one
+of the two sets alone, so it stands early in both.  No link between components is missed, so
+components are exact.
 """
 
 from __future__ import annotations
@@ -55,13 +57,18 @@ def near_copy_components(
         _signatures(_frequent_shingles(docs, width, percent), width, percent, most_shared),
         "doc_id long, node long, n_shingles long, level int, last long, prefix array<long>",
     ).checkpoint()
-    nodes = signed.filter("node is not null").drop("doc_id").dropDuplicates(["node"])
-    facts = F.struct("n_shingles", "level", "last", F.size("prefix").alias("length")).alias("facts")
-    postings = nodes.select("node", facts, F.posexplode("prefix").alias("place", "shingle"))
-    shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
+    nodes = signed.filter("node is not null").drop("doc_id").dropDuplicates(["node"]).checkpoint()
+    shared = nodes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1")
+    shared = shared.select("shingle").checkpoint()
+    facts = F.struct("n_shingles", "level", "last", "length").alias("facts")
     of_node = Window.partitionBy("node")
     postings = (
-        postings.join(shared, "shingle")
+        nodes.mapInArrow(
+            _postings(bit_table(shared.withColumnRenamed("shingle", "hash"))),
+            "node long, n_shingles long, level int, last long, length int, place int, shingle long",
+        )
+        .select("node", facts, "place", "shingle")
+        .join(shared, "shingle")
         # Shingles that no other prefix holds: those before this one, and all.
         .withColumn("alone", F.col("place") + 1 - F.row_number().over(of_node.orderBy("place")))
         .withColumn("own", F.col("facts.length") - F.count("*").over(of_node))
@@ -77,7 +84,7 @@ def near_copy_components(
         .filter("n >= least")
     )
     links = _verified(docs, to_centre.select("a", "b"), width, percent)
-    rest = _verified(docs, _pairs_across(postings, components(links), percent), width, percent)
+    rest = _verified(docs, _pairs_across(postings, nodes, components(links), percent), width, percent)
     named = components(links.union(rest))
 
     found = signed.join(named, "node", "left").select(
@@ -102,47 +109,47 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     """
     key = F.xxhash64("doc_id", "text")
     found = near_copy_components(docs.select(key.alias("doc_id"), "text"), width, percent)
-    others = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("other")).checkpoint()
-    return docs.join(bounded_broadcast(others), key == F.col("other"), "left_anti")
+    others = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("key")).checkpoint()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(bounded_broadcast(others), "key", "left_anti").select("row.*")
 
 
-def _pairs_across(postings: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(postings: DataFrame, nodes: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that share as many prefix shingles as the
     less demanding of the two asks for.
 
     For every shingle, one side of the join leaves out the component that has most of its
     nodes, so a large group of near copies is read once for each outsider, never squared.
-
-    Two nodes that each have many shingles of their own are never paired: members of a
-    group of near copies with many changes meet only members with few.
+    Of two similar enough nodes, one at least has the first shingle they share very early;
+    those that have it later are never paired with each other.
     """
-    owned = postings.drop("own").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    early = postings.select("node", "shingle", "place", F.col("facts.n_shingles").alias("size")).filter(
+        f"100 * (size - place) >= {percent} * size"
+    )
+    owned = early.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     per_shingle = (
         owned.groupBy("shingle", "component").count()
         .groupBy("shingle")
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
         .filter("n > 1")
     )
-    changed = F.expr(f"{100 + percent} * alone > {100 - percent} * facts.n_shingles")
-    owned = owned.join(per_shingle.drop("n"), "shingle").withColumn("changed", changed).checkpoint()
-    partners = F.explode(F.when(F.col("changed"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-    pairs = owned.withColumn("changed", partners).alias("x").join(
-        owned.filter("component <> main").alias("y"), ["shingle", "changed"]
+    late = F.expr(f"{100 + percent} * place > {100 - percent} * size")
+    owned = owned.join(per_shingle.drop("n"), "shingle").withColumn("late", late).checkpoint()
+    partners = F.explode(F.when(F.col("late"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    pairs = owned.withColumn("late", partners).alias("x").join(
+        owned.filter("component <> main").alias("y"), ["shingle", "late"]
     ).filter(
         f"""x.component <> y.component and (x.component = x.main or x.node < y.node)
-        and {_may_be_similar("x.", "y.", percent)}"""
+        and {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)
+        and {100 + percent} * (x.place + y.place) <= {100 - percent} * (x.size + y.size)"""
     )
-    return (
-        pairs.select(
-            F.least("x.node", "y.node").alias("a"),
-            F.greatest("x.node", "y.node").alias("b"),
-            _least_shared("x.facts", "y.facts", percent).alias("least"),
-        )
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.max("least").alias("least"))
-        .filter("n >= least")
-        .select("a", "b")
+    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
+    facts = F.struct("n_shingles", "level", "last", F.size("prefix").alias("length"), "prefix")
+    met = nodes.mapInArrow(_marked_nodes(_nodes_of(pairs)), nodes.schema)
+    both = pairs.join(met.select(F.col("node").alias("a"), facts.alias("x")), "a").join(
+        met.select(F.col("node").alias("b"), facts.alias("y")), "b"
     )
+    return both.filter(F.size(F.array_intersect("x.prefix", "y.prefix")) >= _least_shared("x", "y", percent)).select("a", "b")
 
 
 def _may_be_similar(x: str, y: str, percent: int) -> str:
@@ -176,8 +183,7 @@ def _least_shared(x: str, y: str, percent: int) -> Column:
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
     pairs = pairs.checkpoint()
-    wanted = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("hash")))
-    sets = docs.select("text").mapInArrow(_sets(wanted, width), "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = docs.select("text").mapInArrow(_sets(_nodes_of(pairs), width), "node long, shingles array<long>").dropDuplicates(["node"])
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -185,6 +191,41 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return both.filter(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b").checkpoint()
 
 
+def _nodes_of(pairs: DataFrame) -> np.ndarray:
+    return bit_table(pairs.select(F.explode(F.array("a", "b")).alias("hash")))
+
+
+def _marked_nodes(wanted: np.ndarray) -> Callable:
+    """Leaves out nodes whose bit is not set."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(wanted, batch.column("node").to_numpy())))
+
+    return chosen
+
+
+def _postings(shared: np.ndarray) -> Callable:
+    """One row per node and prefix shingle whose bit is set, with its place in the prefix.
+    Most shingles occur in one prefix only, and never leave their task."""
+
+    def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            shingles = prefix.flatten().to_numpy()
+            lengths = prefix.value_lengths().to_numpy()
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            kept = np.flatnonzero(marked(shared, shingles))
+            row = np.repeat(np.arange(len(lengths)), lengths)[kept]
+            facts = [batch.column(name).take(pa.array(row)) for name in ("node", "n_shingles", "level", "last")]
+            new = [pa.array(lengths[row], pa.int32()), pa.array(place[kept], pa.int32()), pa.array(shingles[kept])]
+            yield pa.RecordBatch.from_arrays(
+                [*facts, *new], ["node", "n_shingles", "level", "last", "length", "place", "shingle"]
+            )
+
+    return posted
+
+
 def _nodes(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """A number for each row that is the same for rows with the same shingles, repeats
     counted."""
