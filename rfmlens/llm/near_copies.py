@@ -57,7 +57,12 @@ def near_copy_components(
         _signatures(_frequent_shingles(docs, width, percent), width, percent, most_shared),
         "doc_id long, node long, n_shingles long, level int, last long, prefix array<long>",
     ).checkpoint()
-    nodes = signed.filter("node is not null").drop("doc_id").dropDuplicates(["node"]).checkpoint()
+    known = signed.filter("node is not null").drop("doc_id")
+    repeated = bit_table(known.groupBy(F.col("node").alias("hash")).count().filter("count > 1"))
+    # Only the prefixes of repeated nodes travel to be made one.
+    nodes = known.mapInArrow(_marked_nodes(repeated, False), known.schema).union(
+        known.mapInArrow(_marked_nodes(repeated), known.schema).dropDuplicates(["node"])
+    )
     shared = nodes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1")
     shared = shared.select("shingle").checkpoint()
     facts = F.struct("n_shingles", "level", "last", "length").alias("facts")
@@ -195,12 +200,12 @@ def _nodes_of(pairs: DataFrame) -> np.ndarray:
     return bit_table(pairs.select(F.explode(F.array("a", "b")).alias("hash")))
 
 
-def _marked_nodes(wanted: np.ndarray) -> Callable:
-    """Leaves out nodes whose bit is not set."""
+def _marked_nodes(bits: np.ndarray, are_set: bool = True) -> Callable:
+    """The nodes whose bit is set, or those whose bit is not."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(marked(wanted, batch.column("node").to_numpy())))
+            yield batch.filter(pa.array(marked(bits, batch.column("node").to_numpy()) == are_set))
 
     return chosen
 
