@@ -17,6 +17,9 @@ from rfmlens.operators.dimensions import bounded_broadcast
 from rfmlens.operators.ranking import checkpointed
 from rfmlens.operators.topk import top_k_per_group
 
+# Each takes 16 bytes of a list.
+MAX_BROADCAST_PARTNERS = 6_000_000
+
 
 def basket_product_pairs(items: DataFrame, min_receipts: int = 2) -> DataFrame:
     """Pairs of products found together on at least ``min_receipts`` receipts.
@@ -64,14 +67,14 @@ def basket_offers(items: DataFrame, cards: DataFrame, pairs: DataFrame, k: int =
     the candidate; ``because_product_id`` is that product.  ``items`` and ``pairs`` hold the
     products that may count.
 
-    Of the partners of one bought product, ranked by score, only the first ``k`` plus as many
-    as the card has products can matter: whatever ranks behind them is beaten by ``k``
-    products that the card does not have.  So no card meets all partners of a common product.
+    Of the partners of one bought product, ranked by score, only the first ``k`` that the card
+    does not have can matter: whatever ranks behind them is beaten by ``k`` products.  Each
+    product's partners are therefore kept as one ranked list, which the catalogue bounds, and a
+    card takes up to ``k`` products from the list of each product it bought.
     """
     bought = items.where(F.col("quantity") > 0).join(cards.select("customer_id"), "customer_id", "left_semi")
-    bought = checkpointed(bought.select("customer_id", "product_id").distinct())
-    owned = bought.groupBy("customer_id").agg(F.count("*").alias("n_owned"))
-    longest = owned.agg(F.max("n_owned")).first()[0] or 0
+    owned = checkpointed(bought.groupBy("customer_id").agg(F.collect_set("product_id").alias("owned")))
+    longest = owned.agg(F.max(F.size("owned"))).first()[0] or 0
 
     def partners(product: str, other: str, n: str) -> DataFrame:
         score = F.col("n_receipts").cast("double") / F.col(n).cast("double")
@@ -80,13 +83,21 @@ def basket_offers(items: DataFrame, cards: DataFrame, pairs: DataFrame, k: int =
     best_first = Window.partitionBy("because_product_id").orderBy(F.desc("score"), F.asc("product_id"))
     ranked = partners("product_a", "product_b", "n_a").unionByName(partners("product_b", "product_a", "n_b"))
     ranked = ranked.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k + longest)
-    reasons = bought.join(owned, "customer_id").withColumnRenamed("product_id", "because_product_id")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "product_id", "score")))
+    lists = checkpointed(
+        ranked.groupBy("because_product_id").agg(in_order.alias("p")).select(
+            "because_product_id", F.col("p.product_id").alias("partners"), F.col("p.score").alias("scores")
+        )
+    )
+    n_partners = lists.agg(F.sum(F.size("partners"))).first()[0] or 0
+    not_owned = F.slice(F.array_except(F.slice("partners", 1, F.size("owned") + k), "owned"), 1, k)
+    offered = F.transform(not_owned, lambda p: F.struct(p.alias("product_id"), F.get("scores", (F.array_position("partners", p) - 1).cast("int")).alias("score")))
     candidates = (
-        reasons.join(bounded_broadcast(checkpointed(ranked)), "because_product_id")
-        .where(F.col("place") <= k + F.col("n_owned"))
+        owned.repartition("customer_id").select("customer_id", "owned", F.explode("owned").alias("because_product_id"))
+        .join(F.broadcast(lists) if n_partners <= MAX_BROADCAST_PARTNERS else lists, "because_product_id")
+        .select("customer_id", "because_product_id", F.inline(offered))
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.struct("score", (-F.col("because_product_id")).alias("because"))).alias("best"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", "product_id", "best.score", (-F.col("best.because")).alias("because_product_id"))
     )
     order = [F.desc("score"), F.asc("product_id")]

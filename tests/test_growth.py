@@ -24,3 +24,15 @@ def test_store_versions_hold_each_value_once(spark):
     found = store.latest_versions(spark.createDataFrame(rows, schema))
     assert [(r.amount, r.source) for r in found.collect()] == [(2, "cheques")]
     assert "max_by" not in _plan(found)
+
+
+def test_offers_are_chosen_where_the_card_is(spark):
+    pairs = spark.createDataFrame(
+        [(1, 2, 8, 10, 8), (1, 3, 5, 10, 5), (1, 4, 4, 10, 9), (2, 4, 6, 8, 9)], "product_a bigint, product_b bigint, n_receipts bigint, n_a bigint, n_b bigint"
+    )
+    items = spark.createDataFrame([("a", "R1", 1, 1), ("a", "R2", 2, 1)], "customer_id string, receipt_id string, product_id bigint, quantity int")
+    offers = product_pairs.basket_offers(items, items.select("customer_id").distinct(), pairs, k=2)
+    assert sorted(tuple(r) for r in offers.collect()) == [("a", 1, 4, 0.75, 2), ("a", 2, 3, 0.5, 1)]
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "product_id" in line]
+    assert not moved
