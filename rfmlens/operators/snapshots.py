@@ -3,20 +3,22 @@
 A row of the receipts counts towards snapshot ``j`` when its purchase time lies before
 ``s_j`` (or at or before it, for as-of profiles).  Each row is tagged with the index of
 the first snapshot it counts towards, so it counts towards that one and every later one.
-The work is then three aggregations and no join:
+The work is then three aggregations, a running total and no join:
 
 1. ``(card, receipt, bucket)``: latest and earliest time and the amount of the receipt's
    rows in that bucket.  The key is fine-grained, so a shared card holding a third of
    all rows is spread over many tasks.
 2. ``(card, receipt)``: the first bucket of each receipt, so a receipt is counted once
    from the snapshot where it first appears.
-3. ``card``: for every snapshot ``j`` a conditional max, min, sum and count over the
-   buckets ``<= j``.  These are plain partial aggregates, combined map-side, so each
-   map task sends at most one row per card to the final shuffle.
-
-The per-card states are exploded to one row per (snapshot, card present at it).  For
-profiles "before" a time, the anchor of snapshot ``j`` is the latest purchase time
-before ``s_j``; all anchors come from one scalar subquery returning an array.
+3. ``(card, bucket)``: latest and earliest time, amount and receipts first seen.  These are
+   plain partial aggregates, combined map-side, so a task sends at most one short row per
+   card and bucket to the shuffle.
+
+A card's state at a snapshot is the running total over its buckets up to it, and stays the
+same until the card's next bucket.  A card has at most one row per snapshot here, so these
+windows are small however many receipts it has.  For profiles "before" a time, the anchor of
+snapshot ``j`` is the latest purchase time before ``s_j``; all anchors come from one scalar
+subquery returning an array.
 """
 
 from __future__ import annotations
@@ -96,61 +98,52 @@ def profile_snapshots(
     firsts = (
         per_receipt.where(F.col("receipt_id").isNotNull())
         .groupBy("customer_id", "receipt_id")
-        .agg(F.min("_b").alias("_fb"))
+        .agg(F.min("_b").alias("_b"))
     )
     entries = per_receipt.select(
-        "customer_id", "_b", "_hi", "_lo", "_amt", F.lit(None).cast("int").alias("_fb")
+        "customer_id", "_b", "_hi", "_lo", "_amt", F.lit(0).cast("bigint").alias("_n")
     ).unionByName(
         firsts.select(
             "customer_id",
-            F.lit(None).cast("int").alias("_b"),
+            "_b",
             F.lit(None).cast("timestamp_ntz").alias("_hi"),
             F.lit(None).cast("timestamp_ntz").alias("_lo"),
             F.lit(None).cast(MONEY_WIDE).alias("_amt"),
-            "_fb",
+            F.lit(1).cast("bigint").alias("_n"),
         )
     )
-    aggs = []
-    for j in range(k):
-        upto = F.col("_b") <= F.lit(j)
-        aggs += [
-            F.max(F.when(upto, F.col("_hi"))).alias(f"_hi{j}"),
-            F.min(F.when(upto, F.col("_lo"))).alias(f"_lo{j}"),
-            F.sum(F.when(upto, F.col("_amt"))).cast(MONEY_WIDE).alias(f"_amt{j}"),
-            F.count(F.when(F.col("_fb") <= F.lit(j), F.lit(1))).alias(f"_n{j}"),
-        ]
-    per_card = entries.groupBy("customer_id").agg(*aggs)
-
-    states = F.array(
-        *[
-            F.struct(
-                F.lit(j).alias("j"),
-                F.col(f"_hi{j}").alias("last_ts"),
-                F.col(f"_lo{j}").alias("first_ts"),
-                F.col(f"_n{j}").alias("frequency"),
-                F.col(f"_amt{j}").alias("monetary"),
-            )
-            for j in range(k)
-        ]
-    )
-    long_df = per_card.select("customer_id", F.explode(states).alias("_s")).where(
-        F.col("_s.last_ts").isNotNull()
+    per_bucket = entries.groupBy("customer_id", "_b").agg(
+        F.max("_hi").alias("_hi"),
+        F.min("_lo").alias("_lo"),
+        F.sum("_amt").cast(MONEY_WIDE).alias("_amt"),
+        F.sum("_n").alias("_n"),
     )
-    as_of = F.element_at(F.array(*[_ts_lit(s) for s in snaps]), F.col("_s.j") + 1)
+    in_order = Window.partitionBy("customer_id").orderBy("_b")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("_b").over(in_order) - 1, F.lit(k - 1))
+    long_df = per_bucket.select(
+        "customer_id",
+        F.max("_hi").over(so_far).alias("_last"),
+        F.min("_lo").over(so_far).alias("_first"),
+        F.sum("_n").over(so_far).alias("frequency"),
+        F.sum("_amt").over(so_far).cast(MONEY_WIDE).alias("monetary"),
+        F.sequence("_b", until).alias("_at"),
+    ).withColumn("_j", F.explode("_at"))
+    as_of = F.element_at(F.array(*[_ts_lit(s) for s in snaps]), F.col("_j") + 1)
     if inclusive:
         anchor = as_of
     else:
         anchors = rows.agg(
             F.array(*[F.max(F.when(F.col("_b") <= F.lit(j), F.col("ts"))) for j in range(k)])
         ).scalar()
-        anchor = F.element_at(anchors, F.col("_s.j") + 1)
+        anchor = F.element_at(anchors, F.col("_j") + 1)
     return long_df.select(
         as_of.alias("as_of"),
         "customer_id",
-        whole_days(anchor, F.col("_s.last_ts"), non_negative=True).alias("recency"),
-        F.col("_s.frequency").cast("bigint").alias("frequency"),
-        F.col("_s.monetary").alias("monetary"),
-        whole_days(F.col("_s.last_ts"), F.col("_s.first_ts"), non_negative=True).alias("span_days"),
+        whole_days(anchor, F.col("_last"), non_negative=True).alias("recency"),
+        F.col("frequency").cast("bigint").alias("frequency"),
+        "monetary",
+        whole_days(F.col("_last"), F.col("_first"), non_negative=True).alias("span_days"),
     )
 
 

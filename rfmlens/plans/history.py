@@ -56,10 +56,15 @@ _CLOSED_SCHEMA = T.StructType(
 
 
 def write_snapshots(receipts: DataFrame, months: list[dt.datetime], path: str) -> None:
-    """Score every card before each month start and write the months' partitions."""
+    """Score every card before each month start and write the months' partitions.
+
+    Rows are brought together by month first, in tasks of even size, so that no task sorts all
+    months of many cards at once.
+    """
     scored = with_scores(snapshots.profile_snapshots(receipts, months, inclusive=False))
     (
         scored.select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
+        .hint("rebalance", "as_of")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")

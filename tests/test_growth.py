@@ -18,6 +18,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_more_snapshots_do_not_widen_the_rows_of_a_card(spark):
+    receipts = spark.createDataFrame([], "customer_id string, receipt_id string, ts timestamp_ntz, amount decimal(18,2)")
+    few, many = (snapshots.profile_snapshots(receipts, snapshots.month_starts("2024-01-01", last), True) for last in ("2024-02-01", "2024-12-01"))
+    widths = [max(len(line) for line in df._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate [customer_id" in line) for df in (few, many)]
+    assert widths[0] > 0 and widths[1] - widths[0] < 20
+
+
 def test_store_versions_hold_each_value_once(spark):
     rows = [("r", dt.datetime(2025, 1, 1), "s", "c", 1, 1, 5, a, dt.datetime(2025, 1, d), src) for a, d, src in ((1, 1, "cheques"), (2, 1, "cheques"), (9, 3, "export"))]
     schema = "receipt_id string, ts timestamp_ntz, shop string, card string, bonus_earned int, bonus_spent int, gross_amount int, amount int, loaded_at timestamp_ntz, source string"
