@@ -43,3 +43,21 @@ def test_offers_are_chosen_where_the_card_is(spark):
     plan = offers._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "product_id" in line]
     assert not moved
+
+
+def test_compaction_check_merges_each_read_once(spark):
+    merged = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            merged.add(batch.num_rows)
+            yield batch
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    table = DeltaMergedTable(spark, tempfile.mkdtemp(prefix="compaction-", dir="/tmp"), schema, lambda rows: rows.mapInArrow(counted, schema))
+    for batch in range(2):
+        table.write_delta(spark.createDataFrame([(1,), (1,), (None,)], schema), batch)
+    row = compaction_check(table).first()
+    assert row.equal and row.n_rows_before == row.n_rows_after == 6
+    # Once to compact, and once for each of the two reads.
+    assert merged.value == 3 * 6
