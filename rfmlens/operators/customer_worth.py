@@ -62,9 +62,11 @@ def first_basket_outcome(receipts: DataFrame, items: DataFrame, days: int = 90)
         .groupBy("customer_id", F.col("first.receipt_id").alias("receipt_id"))
         .agg(F.max(later.cast("int")).alias("returned"), _sum(later).alias("revenue"))
     )
-    products = items.where(F.col("quantity") > 0).select("receipt_id", "product_id").distinct()
+    # Only lines of first receipts are told apart by product, not those of all receipts.
+    products = items.where(F.col("quantity") > 0).select("receipt_id", "product_id")
     return (
         products.join(outcome, "receipt_id")
+        .distinct()
         .groupBy("product_id")
         .agg(F.count("*").alias("n_customers"), F.sum("returned").alias("n_returned"), F.sum("revenue").cast(MONEY_WIDE).alias("later_revenue"))
         .select("product_id", "n_customers", "n_returned", exact_share_pct(F.col("n_returned"), F.col("n_customers")).alias("return_pct"), "later_revenue")

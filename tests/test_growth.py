@@ -45,6 +45,17 @@ def test_offers_are_chosen_where_the_card_is(spark):
     assert not moved
 
 
+def test_only_lines_of_first_receipts_are_made_distinct(spark):
+    at = dt.datetime(2025, 1, 1)
+    receipts = spark.createDataFrame(
+        [("a", "R1", at, 5), ("a", "R2", at + dt.timedelta(9), 7), ("b", "R3", at + dt.timedelta(200), 1)], "customer_id string, receipt_id string, ts timestamp_ntz, amount int"
+    )
+    items = spark.createDataFrame([("R1", 1, 1), ("R1", 1, 2), ("R2", 2, 1), ("R3", 1, 1)], "receipt_id string, product_id bigint, quantity int")
+    found = customer_worth.first_basket_outcome(receipts, items)
+    assert [tuple(r)[:3] for r in found.collect()] == [(1, 1, 1)]
+    assert "Aggregate [receipt_id" not in "\n".join(line for line in _plan(found).splitlines() if "customer_id" not in line)
+
+
 def test_compaction_check_merges_each_read_once(spark):
     merged = spark.sparkContext.accumulator(0)
 
