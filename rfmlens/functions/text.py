@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def normalise_shop(shop: Column | str) -> Column:
     """Pharmacy code trimmed and upper-cased; NULL when blank."""
@@ -19,5 +21,5 @@ def normalise_card(card: Column | str) -> Column:
     Upper-case UUID text and its lower-case form become the same customer.
     """
     c = F.col(card) if isinstance(card, str) else card
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    t = F.lower(F.trim(c, F.lit(_WHITE_SPACE)))
     return F.when(t != "", t)

@@ -56,6 +56,13 @@ def test_only_lines_of_first_receipts_are_made_distinct(spark):
     assert "Aggregate [receipt_id" not in "\n".join(line for line in _plan(found).splitlines() if "customer_id" not in line)
 
 
+@pytest.mark.parametrize("text,card", [(" \t77A\r\n", "77a"), ("7 7", "7 7"), (" \x0b\f", None), (None, None)])
+def test_cards_are_trimmed_without_patterns(spark, text, card):
+    found = spark.createDataFrame([(text,)], "card string").select(normalise_card("card").alias("card"))
+    assert found.first().card == card
+    assert "regexp" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_compaction_check_merges_each_read_once(spark):
     merged = spark.sparkContext.accumulator(0)
 
