@@ -3,14 +3,12 @@
 A row of the receipts counts towards snapshot ``j`` when its purchase time lies before
 ``s_j`` (or at or before it, for as-of profiles).  Each row is tagged with the index of
 the first snapshot it counts towards, so it counts towards that one and every later one.
-The work is then three aggregations, a running total and no join:
-
-1. ``(card, receipt, bucket)``: latest and earliest time and the amount of the receipt's
-   rows in that bucket.  The key is fine-grained, so a shared card holding a third of
-   all rows is spread over many tasks.
-2. ``(card, receipt)``: the first bucket of each receipt, so a receipt is counted once
-   from the snapshot where it first appears.
-3. ``(card, bucket)``: latest and earliest time, amount and receipts first seen.  These are
+The work is then two aggregations, a running total and no join:
+
+1. ``(card, receipt)``: the first bucket of each receipt, so a receipt is counted once
+   from the snapshot where it first appears.  Nothing else is kept per receipt.  The key is
+   fine-grained, so a shared card holding a third of all rows is spread over many tasks.
+2. ``(card, bucket)``: latest and earliest time, amount and receipts first seen.  These are
    plain partial aggregates, combined map-side, so a task sends at most one short row per
    card and bucket to the shuffle.
 
@@ -90,34 +88,23 @@ def profile_snapshots(
         _first_bucket(F.col("ts"), snaps, inclusive).alias("_b"),
     ).where(F.col("_b").isNotNull())
 
-    per_receipt = rows.groupBy("customer_id", "receipt_id", "_b").agg(
-        F.max("ts").alias("_hi"),
-        F.min("ts").alias("_lo"),
-        F.sum("amount").alias("_amt"),
-    )
     firsts = (
-        per_receipt.where(F.col("receipt_id").isNotNull())
+        rows.where(F.col("receipt_id").isNotNull())
         .groupBy("customer_id", "receipt_id")
         .agg(F.min("_b").alias("_b"))
+        .select("customer_id", "_b", F.lit(1).cast("bigint").alias("_n"))
     )
-    entries = per_receipt.select(
-        "customer_id", "_b", "_hi", "_lo", "_amt", F.lit(0).cast("bigint").alias("_n")
-    ).unionByName(
-        firsts.select(
-            "customer_id",
-            "_b",
-            F.lit(None).cast("timestamp_ntz").alias("_hi"),
-            F.lit(None).cast("timestamp_ntz").alias("_lo"),
-            F.lit(None).cast(MONEY_WIDE).alias("_amt"),
-            F.lit(1).cast("bigint").alias("_n"),
+    entries = rows.select("customer_id", "_b", "ts", "amount", F.lit(0).cast("bigint").alias("_n"))
+    per_bucket = (
+        entries.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("customer_id", "_b")
+        .agg(
+            F.max("ts").alias("_hi"),
+            F.min("ts").alias("_lo"),
+            F.sum("amount").cast(MONEY_WIDE).alias("_amt"),
+            F.sum("_n").alias("_n"),
         )
     )
-    per_bucket = entries.groupBy("customer_id", "_b").agg(
-        F.max("_hi").alias("_hi"),
-        F.min("_lo").alias("_lo"),
-        F.sum("_amt").cast(MONEY_WIDE).alias("_amt"),
-        F.sum("_n").alias("_n"),
-    )
     in_order = Window.partitionBy("customer_id").orderBy("_b")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("_b").over(in_order) - 1, F.lit(k - 1))

@@ -25,6 +25,13 @@ def test_more_snapshots_do_not_widen_the_rows_of_a_card(spark):
     assert widths[0] > 0 and widths[1] - widths[0] < 20
 
 
+def test_snapshots_keep_only_the_first_bucket_per_receipt(spark):
+    receipts = spark.createDataFrame([], "customer_id string, receipt_id string, ts timestamp_ntz, amount decimal(18,2)")
+    plan = _plan(snapshots.profile_snapshots(receipts.repartition(2), snapshots.month_starts("2024-01-01", "2024-12-01"), True))
+    per_receipt = [line for line in plan.splitlines() if "Aggregate [customer_id" in line and "receipt_id" in line.split("]")[0]]
+    assert len(per_receipt) == 1 and "sum(" not in per_receipt[0] and "max(" not in per_receipt[0]
+
+
 def test_store_versions_hold_each_value_once(spark):
     rows = [("r", dt.datetime(2025, 1, 1), "s", "c", 1, 1, 5, a, dt.datetime(2025, 1, d), src) for a, d, src in ((1, 1, "cheques"), (2, 1, "cheques"), (9, 3, "export"))]
     schema = "receipt_id string, ts timestamp_ntz, shop string, card string, bonus_earned int, bonus_spent int, gross_amount int, amount int, loaded_at timestamp_ntz, source string"
