@@ -27,7 +27,8 @@ def receipt_items(lines: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct receipt lines with a product, attached to their store receipt's card and
     time; lines of unknown receipts are left out."""
     heads = store.select("receipt_id", F.col("card").alias("customer_id"), "ts")
-    distinct_lines = lines.where(F.col("product_id").isNotNull()).distinct()
+    # Dealt by receipt first, lines are made distinct where they then meet their receipt.
+    distinct_lines = lines.where(F.col("product_id").isNotNull()).repartition("receipt_id").distinct()
     return distinct_lines.join(heads, "receipt_id").select(*ITEM_COLUMNS)
 
 

@@ -118,27 +118,27 @@ FROM per_card, anchor
 """
 
 
-def clean_receipts(
-    store: DataFrame,
+def known_customer(
     valid_from: dt.datetime | str = "2000-01-01 00:00:00",
     valid_to: dt.datetime | str = "2030-01-01 00:00:00",
     excluded_cards: tuple[str, ...] = ("9000000000000",),
-) -> DataFrame:
-    """Receipts of the store that belong to a known customer.
+) -> Column:
+    """The card of a store receipt, normalised (trimmed, lower-cased), if it is a known customer's.
 
-    ``customer_id`` is the card, normalised (trimmed, lower-cased); receipts without one, with
-    a till-clock fault or no amount, and those of the excluded shared cards are left out.
+    NULL for receipts without a card, with a till-clock fault or no amount, and for those of the
+    excluded shared cards.
     """
+    card, ts = normalise_card("card"), F.col("ts")
     start = F.lit(valid_from).cast("timestamp_ntz")
     end = F.lit(valid_to).cast("timestamp_ntz")
-    return store.withColumn("customer_id", normalise_card("card")).drop("card").where(
-        F.col("customer_id").isNotNull()
-        & ~F.col("customer_id").isin(list(excluded_cards))
-        & F.col("ts").isNotNull()
-        & (F.col("ts") >= start)
-        & (F.col("ts") < end)
-        & F.col("amount").isNotNull()
-    )
+    usable = (ts >= start) & (ts < end) & F.col("amount").isNotNull()
+    return F.when(usable & ~card.isin(list(excluded_cards)), card)
+
+
+def clean_receipts(store: DataFrame, **kept) -> DataFrame:
+    """Receipts of the store that belong to a :func:`known_customer`, which takes the arguments
+    ``kept``; it is their ``customer_id``."""
+    return store.withColumn("customer_id", known_customer(**kept)).drop("card").where(F.col("customer_id").isNotNull())
 
 
 def customer_profile_clean(store: DataFrame, **kept) -> DataFrame:

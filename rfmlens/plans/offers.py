@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.operators import baskets, campaigns, customer_offers, customer_trends, customer_worth, likelihood, product_pairs
 from rfmlens.operators.dimensions import bounded_broadcast
-from rfmlens.operators.profile import clean_receipts, customer_profile, profile_columns
+from rfmlens.operators.profile import clean_receipts, customer_profile, known_customer, profile_columns
 from rfmlens.operators.pseudonyms import research_dataset
 from rfmlens.operators.ranking import checkpointed
 from rfmlens.operators.scoring import with_scores
@@ -49,15 +49,15 @@ class Shop:
 
     @property
     def lines(self) -> DataFrame:
-        """Receipt lines with the card as the store has it."""
+        """Receipt lines with their known customer, NULL on the receipts of others."""
         if self._lines is None:
-            self._lines = checkpointed(baskets.receipt_items(read_table(self.spark, self.tables_dir, "cheque_lines"), self.store))
+            heads = self.store.withColumn("card", known_customer())
+            self._lines = checkpointed(baskets.receipt_items(read_table(self.spark, self.tables_dir, "cheque_lines"), heads))
         return self._lines
 
     def items(self, left_out_categories: Sequence[str] = ()) -> DataFrame:
         """Lines on receipts of known customers, but for products of some categories."""
-        known = self.receipts.select("customer_id", "receipt_id")
-        rows = self.lines.drop("customer_id").join(known, "receipt_id")
+        rows = self.lines.where(F.col("customer_id").isNotNull())
         return product_pairs.without_categories(rows, self.products, left_out_categories) if left_out_categories else rows
 
     def cards(self, segments: Sequence[str]) -> DataFrame:

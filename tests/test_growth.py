@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from rfmlens.functions.text import normalise_card
 from rfmlens.operators import customer_worth, product_pairs, snapshots, store
+from rfmlens.plans.offers import Shop
+from rfmlens.sources.tables import read_table
 from rfmlens.streaming.deltas import DeltaMergedTable, compaction_check
 
 
@@ -86,3 +88,21 @@ def test_compaction_check_merges_each_read_once(spark):
     assert row.equal and row.n_rows_before == row.n_rows_after == 6
     # Once to compact, and once for each of the two reads.
     assert merged.value == 3 * 6
+
+
+def test_lines_meet_their_receipts_once(spark, small_tables):
+    at, late = dt.datetime(2025, 1, 1), dt.datetime(2031, 1, 1)
+    heads = [("R1", at, " A1 ", 5), ("R2", at, None, 5), ("R3", at, "9000000000000", 5), ("R4", late, "b", 5), ("R5", at, "b", None), ("R6", None, "b", 5), ("R7", at, "b", 5)]
+    folder = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    rows = {
+        "cheques": spark.createDataFrame(heads, "receipt_id string, ts timestamp_ntz, card string, amount int").withColumn("loaded_at", F.lit(at)),
+        "cheque_lines": spark.createDataFrame([(r, 1, 7, 1) for r, *_ in heads], "receipt_id string, line_no int, product_id int, quantity int"),
+        "cheque_export": spark.createDataFrame([], "receipt_id string"),
+        "products": spark.createDataFrame([(7,)], "product_id int"),
+    }
+    for name, table in rows.items():
+        fields = read_table(spark, small_tables, name).schema
+        table.select(*[(F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]).write.parquet(f"{folder}/{name}.parquet")
+    items = Shop(spark, folder).items()
+    assert sorted((r.customer_id, r.receipt_id) for r in items.collect()) == [("a1", "R1"), ("b", "R7")]
+    assert "Join" not in _plan(items)
