@@ -28,10 +28,10 @@ from rfmlens.llm.bit_table import bit_table, marked
 from rfmlens.llm.components import components
 from rfmlens.llm.words import row_blocks, row_sets, shingle_hashes, word_hashes
 from rfmlens.operators.dimensions import bounded_broadcast
-from rfmlens.plans.storage import ensure_checkpoint_dir
+from rfmlens.plans.storage import ensure_checkpoint_dir, shuffles_freed
 
-#: Slots of the table of frequent shingles, one byte each.
-COUNT_SLOTS = 1 << 23
+#: Slots of the table of frequent shingles, one byte each, and bytes of text whose shingles are counted together.
+COUNT_SLOTS, COUNTED_BYTES = 1 << 23, 2_000_000
 #: Most shared shingles that a prefix may ask for, and the cost of verifying a pair next to reading a posting.
 MOST_SHARED = 4
 VERIFY_COST = 20
@@ -52,7 +52,37 @@ def near_copy_components(
     never the smallest unless its component has no other.  An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    with shuffles_freed(docs.sparkSession):
+        signed, named = _named_nodes(docs.select("doc_id", "text"), width, percent, most_shared)
+    found = signed.join(named, "node", "left").select(
+        "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component")
+    )
+    smallest = found.filter("node is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
+    )
+
+
+def document_components(spark, tables_dir: str) -> DataFrame:
+    """Near-copy components of all documents: three-word shingles, similarity 0.9."""
+    return near_copy_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one of each component of near copies.
+
+    Rows are known by a hash of id and text, and the one with the smallest stays.  Rows that
+    are repeated in full have one hash and stay or go together; remove exact copies first.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = near_copy_components(docs.select(key.alias("doc_id"), "text"), width, percent)
+    others = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("key")).checkpoint()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(bounded_broadcast(others), "key", "left_anti").select("row.*")
+
+
+def _named_nodes(docs: DataFrame, width: int, percent: int, most_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with the node of their words, and the component of each linked node."""
     signed = docs.mapInArrow(
         _signatures(_frequent_shingles(docs, width, percent), width, percent, most_shared),
         "doc_id long, node long, n_shingles long, level int, last long, prefix array<long>",
@@ -90,33 +120,7 @@ def near_copy_components(
     )
     links = _verified(docs, to_centre.select("a", "b"), width, percent)
     rest = _verified(docs, _pairs_across(postings, nodes, components(links), percent), width, percent)
-    named = components(links.union(rest))
-
-    found = signed.join(named, "node", "left").select(
-        "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component")
-    )
-    smallest = found.filter("node is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return found.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
-    )
-
-
-def document_components(spark, tables_dir: str) -> DataFrame:
-    """Near-copy components of all documents: three-word shingles, similarity 0.9."""
-    return near_copy_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-
-
-def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without all but one of each component of near copies.
-
-    Rows are known by a hash of id and text, and the one with the smallest stays.  Rows that
-    are repeated in full have one hash and stay or go together; remove exact copies first.
-    """
-    key = F.xxhash64("doc_id", "text")
-    found = near_copy_components(docs.select(key.alias("doc_id"), "text"), width, percent)
-    others = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("key")).checkpoint()
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(bounded_broadcast(others), "key", "left_anti").select("row.*")
+    return signed, components(links.union(rest))
 
 
 def _pairs_across(postings: DataFrame, nodes: DataFrame, named: DataFrame, percent: int) -> DataFrame:
@@ -250,9 +254,9 @@ def _frequent_shingles(docs: DataFrame, width: int, percent: int) -> tuple[int,
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in row_blocks(batch):
-                shingles, _ = shingle_hashes(*word_hashes(block.column("text")), width)
-                values, counts = np.unique(shingles, return_counts=True)
+            for block in row_blocks(batch, size=COUNTED_BYTES):
+                parts = [shingle_hashes(*word_hashes(part.column("text")), width)[0] for part in row_blocks(block)]
+                values, counts = np.unique(np.concatenate(parts), return_counts=True)
                 kept = (values < np.uint64(limit)) | (counts > 1)
                 yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
 
