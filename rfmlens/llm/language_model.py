@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.bit_table import bit_table, marked
 from rfmlens.llm.words import mixed, row_blocks, word_hashes
-from rfmlens.plans.storage import ensure_checkpoint_dir
+from rfmlens.plans.storage import ensure_checkpoint_dir, shuffles_freed
 
 ORDER = 3
 #: How often a longer run must occur in all training text together to get an arc.
@@ -68,13 +68,14 @@ def model_scores(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", "learn")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // SCORED_BYTES
-    arcs = _runs_with_arcs(docs.filter("learn"), n_blocks)
-    runs = docs.filter("learn").withColumn("block", F.lit(0)).mapInArrow(_runs(arcs, True), _RUN)
-    contexts = (
-        runs.groupBy("context", "run").agg(F.sum("n").alias("n")).filter(f"context = 0 or n >= {LEAST}")
-        .groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("followers"))
-        .checkpoint()
-    )
+    with shuffles_freed(docs.sparkSession):
+        arcs = _runs_with_arcs(docs.filter("learn"), n_blocks)
+        runs = docs.filter("learn").withColumn("block", F.lit(0)).mapInArrow(_runs(arcs, True), _RUN)
+        contexts = (
+            runs.groupBy("context", "run").agg(F.sum("n").alias("n")).filter(f"context = 0 or n >= {LEAST}")
+            .groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("followers"))
+            .checkpoint()
+        )
     root = contexts.filter("context = 0").first()
     n_train, n_distinct = (root["followed"], root["followers"]) if root else (0, 0)
 
